@@ -34,14 +34,19 @@ def parse_yes_no(c: ColumnOrName) -> Column:
 
 
 def parse_mdy_date(c: ColumnOrName) -> Column:
-    """Month/day/year text to a date; a two-digit year means 20YY; bad or impossible dates are null."""
+    """Month/day/year text to a date; a two-digit year means 20YY; bad or impossible dates are null.
+
+    One regular-expression test guards the shape; the pieces then come from a plain split,
+    and the calendar check is Spark's own date parser.
+    """
     text = clean_text(c)
-    year = F.regexp_extract(text, MDY_PATTERN, 3)
+    parts = F.split(text, "/")
+    year = F.get(parts, 2)
     canonical = F.concat_ws(
         "-",
         F.when(F.length(year) == 2, F.concat(F.lit("20"), year)).otherwise(year),
-        F.lpad(F.regexp_extract(text, MDY_PATTERN, 1), 2, "0"),
-        F.lpad(F.regexp_extract(text, MDY_PATTERN, 2), 2, "0"),
+        F.lpad(F.get(parts, 0), 2, "0"),
+        F.lpad(F.get(parts, 1), 2, "0"),
     )
     return F.when(text.rlike(MDY_PATTERN), F.try_to_date(canonical, "yyyy-MM-dd"))
 
