@@ -1,15 +1,51 @@
-"""Streaming jobs (filled in below)."""
-STREAM_PHYSICIAN_ROLLUP_SQL = ""
-STREAM_FLAGGED_COMPANIES_SQL = ""
+"""Streaming jobs over the payments table of a data folder, run until the input is drained.
 
+Each job starts the upserting stream with an available-now trigger, waits for it to finish,
+and returns the result over the change log it wrote. Run again on the same location, the
+stream resumes from its checkpoint and takes in only reports it has not seen.
+"""
 
-def stream_clean_payments(spark, data_dir):
-    raise NotImplementedError
+from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
 
-def stream_physician_rollup(spark, data_dir):
-    raise NotImplementedError
+from paytrail.plans.tables import INGEST_PAYMENTS_SQL
+from paytrail.streaming import payments_stream as ps
+from paytrail.sources.tables import table_path
 
 
-def stream_flagged_companies(spark, data_dir):
-    raise NotImplementedError
+def run_change_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    location = ps.stream_location(spark, name)
+    query = ps.start_change_log(spark, table_path(data_dir, "payments"), location)
+    query.awaitTermination()
+    return ps.read_changes(spark, location)
+
+
+def stream_clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed payments table kept current by streaming upserts: one row per record id."""
+    return ps.current_records(run_change_log(spark, data_dir, "clean_payments"))
+
+
+def stream_physician_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-physician totals over current record versions, maintained with retractions."""
+    return ps.physician_totals(run_change_log(spark, data_dir, "physician_rollup"))
+
+
+def stream_flagged_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies with current ownership records, maintained with retractions."""
+    return ps.flagged_company_counts(run_change_log(spark, data_dir, "flagged_companies"))
+
+
+_CURRENT = f"cur AS ({INGEST_PAYMENTS_SQL})"
+
+STREAM_PHYSICIAN_ROLLUP_SQL = f"""
+WITH {_CURRENT}
+SELECT physician_id, count(*) AS n_records, CAST(sum(number_of_payments) AS BIGINT) AS number_of_payments,
+  CAST(sum(CAST(total_amount_of_payment_usdollars AS DECIMAL(38,6))) AS DOUBLE) AS total_amount,
+  bool_or(coalesce(ownership_indicator, false)) AS any_ownership
+FROM cur WHERE physician_id IS NOT NULL GROUP BY physician_id"""
+
+STREAM_FLAGGED_COMPANIES_SQL = f"""
+WITH {_CURRENT}
+SELECT company_id, count(*) AS n_ownership_records FROM cur WHERE ownership_indicator GROUP BY company_id"""
+
