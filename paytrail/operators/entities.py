@@ -19,13 +19,16 @@ def has_licence_slot() -> Column:
     return filled
 
 
-def slot_count(slots: list[str], level: str) -> Column:
-    """How many of ``slots`` equal ``level`` exactly; a level held twice counts twice."""
-    total = None
-    for slot in slots:
-        term = F.when(F.col(slot) == level, 1).otherwise(0)
-        total = term if total is None else total + term
-    return total.cast("bigint")
+def slot_count(slots: list[str], levels: str | list[str]) -> Column:
+    """How many of ``slots`` hold one of ``levels`` exactly; a level held twice counts twice.
+
+    One SQL expression per count (an array of the slots, filtered and sized) keeps a wide
+    projection of many counts cheap to build and inside generated code.
+    """
+    wanted = [levels] if isinstance(levels, str) else list(levels)
+    quoted = ", ".join("'" + v.replace("'", "''") + "'" for v in wanted)
+    test = f"x = {quoted}" if len(wanted) == 1 else f"x IN ({quoted})"
+    return F.expr(f"CAST(size(filter(array({', '.join(slots)}), x -> {test})) AS BIGINT)")
 
 
 def shape_physicians(physicians: DataFrame) -> DataFrame:
@@ -39,13 +42,9 @@ def shape_physicians(physicians: DataFrame) -> DataFrame:
     specialties = [split_part_or_null("primary_specialty", "|", i + 1).alias(name)
                    for i, name in enumerate(SPECIALTY_LEVELS)]
     licences = [slot_count(LICENSE_SLOTS, code).alias(name) for code, name in zip(STATES, LICENSE_COLUMNS)]
-    total = None
-    for slot in LICENSE_SLOTS:
-        term = F.when(F.col(slot).isin(*STATES), 1).otherwise(0)
-        total = term if total is None else total + term
     return physicians.where(has_licence_slot()).select(
         "id", "set", underscore_spaces("city").alias("city"), "state", *specialties, *licences,
-        total.cast("bigint").alias("amount_licenses"))
+        slot_count(LICENSE_SLOTS, STATES).alias("amount_licenses"))
 
 
 def feature_physicians(physicians: DataFrame, payments: DataFrame) -> DataFrame:

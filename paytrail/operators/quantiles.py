@@ -79,15 +79,17 @@ def cut_array(cuts: DataFrame) -> DataFrame:
 def assign_bins(df: DataFrame, value: str, cuts: DataFrame, n_groups: int = 10, out: str = "bin") -> DataFrame:
     """Bin number of each row: 1 plus the number of cuts strictly below its value; null stays null.
 
-    The cut array is a one-row scalar subquery evaluated once; each of the at most
-    ``n_groups`` cuts is compared in generated code, with no join against the rows.
+    The cut array is a one-row scalar subquery, referenced once so that it is planned and
+    evaluated once; the at most ``n_groups`` cuts are compared per row with no join against
+    the rows.
     """
-    arr = cut_array(cuts).scalar()
+    arr = F.col("_cuts")
     below = [F.when(F.get(arr, j) < F.col(value), 1).otherwise(0) for j in range(n_groups)]
     total = below[0]
     for term in below[1:]:
         total = total + term
-    return df.withColumn(out, F.when(F.col(value).isNotNull(), (F.lit(1) + total).cast("int")))
+    return df.withColumn("_cuts", cut_array(cuts).scalar()) \
+        .withColumn(out, F.when(F.col(value).isNotNull(), (F.lit(1) + total).cast("int"))).drop("_cuts")
 
 
 def interpolated_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),

@@ -133,18 +133,20 @@ def physician_rollup(payments: DataFrame, features: Sequence[str] = FEATURES, la
         day_zero = payments.agg(F.min("date")).scalar()
         rows = rows.withColumn("_days", F.datediff(F.col("date"), day_zero))
 
-    counted = ~is_ownership() if leak_safe else F.lit(True)
+    # count_if counts rows whose condition is true, so a null condition is not counted
+    counted = ~is_ownership() if leak_safe else None
 
     def count_where(cond: Column) -> Column:
-        return F.count_if(counted & F.coalesce(cond, F.lit(False)))
+        return F.count_if(cond if counted is None else counted & cond)
 
     def kept(c: Column) -> Column:
-        return F.when(counted, c)
+        return c if counted is None else F.when(counted, c)
 
     exprs: dict[str, Column] = {
         "company": count_where(F.col("_flag_company")) if "company" in need else None,
         "company_interest_unique": F.count_distinct(
-            F.when(counted & F.col("_flag_company"), F.struct(F.col(COMPANY)))) if "company_interest_unique" in need else None,
+            F.when(F.col("_flag_company") if counted is None else counted & F.col("_flag_company"),
+                   F.struct(F.col(COMPANY)))) if "company_interest_unique" in need else None,
         "avg_payment": (F.sum(kept(F.col(AMOUNT).cast(MONEY))).cast("double")
                         / F.count(kept(F.col(AMOUNT)))),
         "group": F.bround(F.avg(kept(F.col("_decile"))), 0).cast("int") if "group" in need else None,
