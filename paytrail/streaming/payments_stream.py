@@ -95,10 +95,13 @@ def record_changes(typed: DataFrame) -> DataFrame:
 def stream_location(spark: SparkSession, name: str) -> str:
     """A fresh folder for one stream's checkpoint and output, under the shared checkpoint folder.
 
-    Without a configured checkpoint folder (a single-machine run) a new temporary folder is used.
+    Without a configured checkpoint folder, a single-machine (``local``) run uses a new
+    temporary folder; on a cluster the state must live on shared storage, so it is an error.
     """
     base = checkpoint_dir(spark)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("streaming jobs need spark.checkpoint.dir on storage every executor can reach")
         import tempfile
         base = tempfile.mkdtemp(prefix="paytrail-stream-")
     return os.path.join(base.replace("file:", ""), "streams", f"{name}-{uuid.uuid4().hex}")
