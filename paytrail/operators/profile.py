@@ -22,7 +22,6 @@ def profile_table(df: DataFrame) -> DataFrame:
     computation, grouped by column after an unpivot of the numeric columns. Means sum an
     exact decimal, so they do not depend on the order of summation.
     """
-    dtypes = dict(df.dtypes)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c, t in df.dtypes:
         aggs.append(F.count(F.col(c)).alias(f"{c}__n"))
@@ -57,7 +56,6 @@ def profile_table(df: DataFrame) -> DataFrame:
         base = base.join(F.broadcast(quarts), "column_name", "left")
     else:
         base = base.select("*", *[F.lit(None).cast("double").alias(q) for q in ["q1", "median", "q3"]])
-    del dtypes
     return base.select(*PROFILE_COLUMNS)
 
 
