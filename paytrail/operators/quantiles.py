@@ -18,25 +18,41 @@ DEFAULT_BUCKETS = 64
 SKETCH_ACCURACY = 10000
 
 
+def bucket_count(spark) -> int:
+    """Value ranges per group: at least ``DEFAULT_BUCKETS``, and one per shuffle partition on larger
+    clusters, so the ranking step keeps every core busy."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS))
+    try:
+        return max(DEFAULT_BUCKETS, int(partitions))
+    except ValueError:
+        return DEFAULT_BUCKETS
+
+
 def cumulative_counts(df: DataFrame, value: str, groups: Sequence[str] = (),
-                      n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      n_buckets: int | None = None) -> DataFrame:
     """Distinct non-null values of ``value`` per group with their counts and global ranks.
 
     Returns columns ``groups..., value, cnt, cum_prev, cum, n``: the value occupies ranks
     ``cum_prev + 1 .. cum`` (1 = smallest) among the ``n`` non-null values of its group.
+    ``n_buckets`` value ranges are ranked in parallel; by default :func:`bucket_count`.
     """
     groups = list(groups)
+    n_buckets = n_buckets or bucket_count(df.sparkSession)
     whole = not groups
     if whole:
         # a constant group key keeps every step an equi-join on a bounded table
         df, groups = df.withColumn("_all", F.lit(0)), ["_all"]
     counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt"))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = counts.groupBy(*groups).agg(
-        F.percentile_approx(value, probs, SKETCH_ACCURACY).alias("_bounds"))
-    # one row per group: bounded by the number of groups
-    bucketed = counts.join(F.broadcast(bounds), groups).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))).drop("_bounds")
+    if n_buckets < 2:
+        bucketed = counts.withColumn("_bucket", F.lit(0))
+    else:
+        probs = [i / n_buckets for i in range(1, n_buckets)]
+        bounds = counts.groupBy(*groups).agg(
+            F.percentile_approx(value, probs, SKETCH_ACCURACY).alias("_bounds"))
+        # one row per group: bounded by the number of groups
+        bucketed = counts.join(F.broadcast(bounds), groups).withColumn(
+            "_bucket", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col(value))), F.lit(0))) \
+            .drop("_bounds")
     totals = bucketed.groupBy(*groups, "_bucket").agg(F.sum("cnt").alias("_bucket_n"))
     by_group = Window.partitionBy(*groups)
     offsets = totals.select(
