@@ -51,3 +51,12 @@ def test_every_retraction_follows_an_addition(streamed):
     changes, _ = streamed
     per_record = changes.groupBy("record_id").sum("change").collect()
     assert all(r["sum(change)"] == 1 for r in per_record)
+
+
+def test_stream_jobs_match_sql_on_odd_rows(spark):
+    """Repeated rows and keys, nulls and corrections in the odd tables, streamed in one pass."""
+    odd = os.path.join(data_root(), "odd")
+    con = duck_for(odd)
+    assert_same_rows(jobs.stream_clean_payments(spark, odd), con, INGEST_PAYMENTS_SQL)
+    assert_same_rows(jobs.stream_physician_rollup(spark, odd), con, jobs.STREAM_PHYSICIAN_ROLLUP_SQL)
+    assert_same_rows(jobs.stream_flagged_companies(spark, odd), con, jobs.STREAM_FLAGGED_COMPANIES_SQL)
