@@ -1,0 +1,38 @@
+"""Intermediate tables in the folder that the driver and all executors share."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from paytrail.session import checkpoint_dir
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder; only a session on one machine may fall back to a temporary one."""
+    configured = checkpoint_dir(spark)
+    if configured:
+        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to storage that all executors share")
+    folder = tempfile.mkdtemp(prefix="paytrail-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A fresh path in the shared folder, deleted when the session's JVM ends."""
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.deleteOnExit(hadoop_path)
+    return path
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` once to the shared folder and read it back, so that lost executors cost no recomputation."""
+    path = new_folder(frame.sparkSession, name)
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
