@@ -133,15 +133,15 @@ def spots(texts: DataFrame, units: Units) -> DataFrame:
 
 
 def distinct_segments(found: DataFrame) -> DataFrame:
-    """Each distinct segment once: its number of places, the first place by doc_id, and ``rivals``.
+    """The distinct segments that can hold a repeated window: places, the first place by doc_id, and rivals.
 
-    ``rivals`` counts the distinct segments of the anchor. Only where it exceeds one can two
-    different segments hold an equal window.
+    ``places`` counts the segment's occurrences and ``rivals`` the distinct segments of its anchor. Where
+    both are one, no window of the segment occurs anywhere else, and the segment is left out.
     """
     distinct = (found.groupBy("anchor", "segment")
                 .agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "start", "row", "windows")).alias("first")))
     rivals = distinct.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
-    return distinct.join(rivals, "anchor", "left").withColumn("rivals", F.coalesce("rivals", F.lit(1)))
+    return distinct.join(rivals, "anchor", "left").withColumn("rivals", F.coalesce("rivals", F.lit(1))).where("places > 1 or rivals > 1")
 
 
 def passages(texts: DataFrame, wanted: DataFrame, units: Units) -> DataFrame:

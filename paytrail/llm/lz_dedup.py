@@ -21,7 +21,7 @@ from paytrail.llm.storage import stored
 
 FACTOR = "row long, start long, windows int, source_doc_id long, source_start long"
 #: Anchors with more distinct passages are compared window by window in Spark, not inside one task.
-CROWD = 2000
+CROWD = 20000
 
 
 def word_units(window: int) -> anchors.Units:
@@ -56,7 +56,7 @@ def duplicate_factors(texts: DataFrame, window: int = 50, crowd: int = CROWD) ->
     """
     units = word_units(window)
     found = stored(anchors.spots(texts, units), "word-segments")
-    distinct = anchors.distinct_segments(found).where("places > 1 or rivals > 1").select(
+    distinct = stored(anchors.distinct_segments(found), "distinct-word-segments").select(
         "anchor", "segment", "rivals", F.col("first.doc_id").alias("source_doc_id"), F.col("first.start").alias("source_start"))
     known = found.join(distinct, ["anchor", "segment"])
     whole = known.where("doc_id > source_doc_id").select("row", "start", "windows", "source_doc_id", "source_start")

@@ -21,8 +21,7 @@ from paytrail.llm.storage import stored
 
 RUN = "row long, start long, windows int"
 #: Anchors with more distinct passages are compared window by window in Spark, not inside one task.
-CROWD = 1000
-_INDEX_BITS = 21
+CROWD = 8000
 
 
 def byte_units(window: int) -> anchors.Units:
@@ -32,29 +31,31 @@ def byte_units(window: int) -> anchors.Units:
 def suffix_order(letters: np.ndarray, depth: int) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
     """Suffixes in order of their first ``depth`` letters at least, and each step's ranks by prefix length.
 
-    Letters are below 512, and there are fewer than 2**21. A step sorts (rank, rank of what follows, place)
-    packed in one integer.
+    Letters are below 512. Each step sorts by (rank, rank of what follows) and so doubles the prefix.
     """
-    n, bits = len(letters), np.uint64(_INDEX_BITS)
-    place = np.arange(n, dtype=np.uint64)
+    n = len(letters)
+    bits = np.uint64(n.bit_length())
     size, value = 4, np.zeros(n, np.uint64)
-    padded = np.append(letters.astype(np.uint64), np.zeros(size, np.uint64))
+    padded = np.append(letters, np.zeros(size, letters.dtype))
     for k in range(size):
-        value = (value << np.uint64(9)) | padded[k:k + n]
+        value = (value << np.uint64(9)) | padded[k:k + n].astype(np.uint64)
     ranks = []
     while True:
-        packed = np.sort((value << bits) | place)
-        order = (packed & np.uint64((1 << _INDEX_BITS) - 1)).astype(np.int64)
-        value = packed >> bits
+        if max(36, 2 * bits) + bits <= 64:  # value and place fit in one integer, which sorts fastest
+            value = np.sort((value << bits) | np.arange(n, dtype=np.uint64))
+            order = (value & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.uint32)
+            value >>= bits
+        else:
+            order = np.argsort(value, kind="stable").astype(np.uint32)
+            value = value[order]
         new = np.append(False, value[1:] != value[:-1])
-        rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(new)
+        rank = np.empty(n, np.uint32)
+        rank[order] = np.cumsum(new, dtype=np.uint32)
         ranks.append((size, rank))
         if size >= depth or new.sum() == n - 1:
-            return order, ranks
-        following = np.zeros(n, np.uint64)
-        following[:max(0, n - size)] = rank[size:] + np.uint64(1)
-        value = (rank << bits) | following
+            return order.astype(np.int64), ranks
+        value = rank.astype(np.uint64) << bits
+        value[:max(0, n - size)] |= rank[size:] + np.uint64(1)
         size *= 2
 
 
@@ -79,7 +80,7 @@ def repeated_runs(block: pd.DataFrame, window: int) -> pd.DataFrame:
     """Runs of window starts whose ``window`` bytes occur at another place of the block."""
     contents = block["content"].tolist()
     sizes = np.array([len(c) for c in contents], np.int64)
-    letters = np.frombuffer(b"\0".join(contents) + b"\0", np.uint8).astype(np.int64) + 2
+    letters = np.frombuffer(b"\0".join(contents) + b"\0", np.uint8).astype(np.uint16) + np.uint16(2)
     ends = np.cumsum(sizes + 1) - 1
     letters[ends] = 1
     passage = np.repeat(np.arange(len(sizes)), sizes + 1)
@@ -104,7 +105,7 @@ def repeated_windows(texts: DataFrame, window: int = 400, crowd: int = CROWD) ->
     """Runs of window starts (row, start, windows) whose ``window`` bytes occur at another place of the corpus."""
     units = byte_units(window)
     found = stored(anchors.spots(texts, units), "byte-segments")
-    distinct = anchors.distinct_segments(found)
+    distinct = stored(anchors.distinct_segments(found), "distinct-byte-segments")
     copies = distinct.where("places > 1").select("anchor", "segment")
     whole = found.join(copies, ["anchor", "segment"]).select("row", "start", "windows")
 
