@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from paytrail.llm import anchors
 from paytrail.llm.storage import stored
+from paytrail.llm.suffixes import suffix_order
 
 RUN = "row long, start long, windows int"
 #: Anchors with more distinct passages are compared window by window in Spark, not inside one task.
@@ -28,37 +29,6 @@ def byte_units(window: int) -> anchors.Units:
     return anchors.Units(window, min(32, window), anchors.split_bytes)
 
 
-def suffix_order(letters: np.ndarray, depth: int) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
-    """Suffixes in order of their first ``depth`` letters at least, and each step's ranks by prefix length.
-
-    Letters are below 512. Each step sorts by (rank, rank of what follows) and so doubles the prefix.
-    """
-    n = len(letters)
-    bits = np.uint64(n.bit_length())
-    size, value = 4, np.zeros(n, np.uint64)
-    padded = np.append(letters, np.zeros(size, letters.dtype))
-    for k in range(size):
-        value = (value << np.uint64(9)) | padded[k:k + n].astype(np.uint64)
-    ranks = []
-    while True:
-        if max(36, 2 * bits) + bits <= 64:  # value and place fit in one integer, which sorts fastest
-            value = np.sort((value << bits) | np.arange(n, dtype=np.uint64))
-            order = (value & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.uint32)
-            value >>= bits
-        else:
-            order = np.argsort(value, kind="stable").astype(np.uint32)
-            value = value[order]
-        new = np.append(False, value[1:] != value[:-1])
-        rank = np.empty(n, np.uint32)
-        rank[order] = np.cumsum(new, dtype=np.uint32)
-        ranks.append((size, rank))
-        if size >= depth or new.sum() == n - 1:
-            return order.astype(np.int64), ranks
-        value = rank.astype(np.uint64) << bits
-        value[:max(0, n - size)] |= rank[size:] + np.uint64(1)
-        size *= 2
-
-
 def common_prefix(a: np.ndarray, b: np.ndarray, letters: np.ndarray, ranks: list[tuple[int, np.ndarray]]) -> np.ndarray:
     """Length of the common prefix of each pair of suffixes, up to the ranks' full depth."""
     n = len(letters)
@@ -84,7 +54,9 @@ def repeated_runs(block: pd.DataFrame, window: int) -> pd.DataFrame:
     ends = np.cumsum(sizes + 1) - 1
     letters[ends] = 1
     passage = np.repeat(np.arange(len(sizes)), sizes + 1)
-    order, ranks = suffix_order(letters, int(sizes.max()) + 1)
+    start4 = np.append(letters, np.zeros(4, np.uint16)).astype(np.uint64)
+    start4 = sum(start4[k:k + len(letters)] << np.uint64(27 - 9 * k) for k in range(4))
+    order, ranks = suffix_order(start4, 36, 4, int(sizes.max()) + 1)
 
     before = letters[order - 1]
     run_ends = np.flatnonzero((before[1:] != before[:-1]) | (before[1:] == 1))
