@@ -6,6 +6,7 @@ statistics or Bloom filter rule out the documents it wants.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -13,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from paytrail.llm.anchors import LAST_ID
 from paytrail.llm.storage import new_folder
@@ -25,18 +26,38 @@ ORC_OPTIONS = {
     "orc.bloom.filter.fpp": "0.01",
     "orc.create.index": "true",
     "orc.row.index.stride": "1000",
-    "orc.stripe.size": str(32 << 20),
+    "orc.stripe.size": str(16 << 20),
 }
 #: Bytes of text encoded at once.
 BATCH_BYTES = 4 << 20
+#: Words that are a run of Latin letters with nothing but sentence marks after it.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+
+
+def word_encoder(tokenizer: bytes) -> WordEncoder:
+    """Encode words one by one; plain ones only need lower case and the vocabulary's letter for each byte."""
+    model = Tokenizer.from_buffer(tokenizer)
+    tokenize, match = model.model.tokenize, _PLAIN.fullmatch
+    as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    spelled = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
+    whole = lambda words: [e.ids for e in model.encode_batch(words, add_special_tokens=False)]
+    marks: dict[str, list[int]] = {"": []}
+
+    def encode(words: list[str]) -> list[list[int]]:
+        plain = [match(w) for w in words]
+        others = iter(whole([w for w, m in zip(words, plain) if not m]))
+        fresh = list({m[2] for m in plain if m} - marks.keys())
+        marks.update(zip(fresh, whole(fresh)))
+        return [[t.id for t in tokenize(m[1].lower().translate(spelled))] + marks[m[2]] if m else next(others) for m in plain]
+
+    return WordEncoder(encode, "i")
 
 
 def encode_texts(docs: DataFrame, tokenizer: bytes, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id and ids (each text's token ids and ``end_id``), sorted by doc_id within ascending partitions."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = Tokenizer.from_buffer(tokenizer)
-        encoder = WordEncoder(lambda words: [e.ids for e in model.encode_batch(words, add_special_tokens=False)], "<i4")
+        encoder = word_encoder(tokenizer)
         end = np.array([end_id], "<i4").tobytes()
         for batch in batches:
             sizes = batch["text"].str.len().cumsum()
@@ -54,7 +75,7 @@ def write_tokens(docs: DataFrame, path: str, end_id: int, tokenizer_name: str =
                  tokenizer_dir: str | None = None) -> None:
     """Write the token files of all documents. A missing text counts as empty; a missing id comes last.
 
-    The tokenizer must treat white-space separated words on their own, as word-level BPE does.
+    The tokenizer must lower-case texts and treat runs of letters on their own, as word-level BPE does.
     """
     encode_texts(docs, tokenizer_file(tokenizer_name, tokenizer_dir), end_id).write.options(**ORC_OPTIONS).orc(path)
 

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable
 
-import numpy as np
-
 #: Words remembered by one task; the memory is emptied when it is full.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -18,10 +17,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 class WordEncoder:
-    """Token ids of white-space separated words as little-endian bytes, for tokenizers that never join words."""
+    """Token ids of words as the bytes of an array of the given kind, for tokenizers that never join words."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], dtype: str = "<u4"):
-        self.encode, self.dtype, self.known = encode, dtype, {}
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], kind: str = "i"):
+        self.encode, self.kind, self.known = encode, kind, {}
 
     def __call__(self, texts: list[list[bytes]]) -> list[bytes]:
         """The ids of each text, given as its words."""
@@ -29,9 +28,9 @@ class WordEncoder:
         if len(self.known) + len(fresh) > REMEMBERED:
             self.known = {}
             fresh = list(set().union(*texts))
-        for low in range(0, len(fresh), 20_000):
-            part = fresh[low:low + 20_000]
+        for low in range(0, len(fresh), 5_000):
+            part = fresh[low:low + 5_000]
             for word, ids in zip(part, self.encode([w.decode() for w in part])):
-                self.known[word] = np.array(ids, self.dtype).tobytes()
+                self.known[word] = array(self.kind, ids).tobytes()
         find = self.known.__getitem__
         return [b"".join(map(find, words)) for words in texts]
