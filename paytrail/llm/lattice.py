@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -35,44 +36,34 @@ class Lattice:
         self.pieces, self.unknown_byte = pieces, unknown_byte
         self.longest = max(map(len, pieces), default=1)
 
-    def arcs(self, word: str) -> list[tuple[int, int, str, float]]:
-        """Every piece (start, end, piece, log probability) that can stand in the word, by its end."""
-        found, get = [], self.pieces.get
+    def forward(self, word: str) -> tuple[list[float], list[list[tuple[int, str, float]]]]:
+        """Log probability of each prefix, summed over its segmentations, and the pieces (start, piece, weight) that end there."""
+        total, arcs, get = [0.0], [[]], self.pieces.get
         for end in range(1, len(word) + 1):
+            found = []
             for start in range(max(0, end - self.longest), end):
                 weight = get(word[start:end])
                 if weight is not None:
-                    found.append((start, end, word[start:end], weight))
+                    found.append((start, word[start:end], total[start] + weight))
                 elif start == end - 1:
-                    found.append((start, end, "", self.unknown_byte * len(word[start:end].encode())))
-        return found
-
-    def forward(self, arcs: list[tuple[int, int, str, float]], size: int) -> list[float]:
-        """Log probability of each prefix of the word, summed over its segmentations."""
-        total = [0.0] + [-math.inf] * size
-        for start, end, _, weight in arcs:
-            a, b = total[end], total[start] + weight
-            if a < b:
-                a, b = b, a
-            total[end] = a + math.log1p(math.exp(b - a))
-        return total
+                    found.append((start, "", total[start] + self.unknown_byte * len(word[start:end].encode())))
+            most = max(found, key=itemgetter(2))[2]
+            total.append(most + math.log(sum([math.exp(weight - most) for _, _, weight in found])))
+            arcs.append(found)
+        return total, arcs
 
     def score(self, word: str) -> float:
-        word = WORD_START + word
-        return self.forward(self.arcs(word), len(word))[-1]
+        return self.forward(WORD_START + word)[0][-1]
 
     def expected(self, word: str, times: int, counts: Counter) -> None:
         """Add the expected number of uses of each piece in ``times`` readings of the word."""
-        word = WORD_START + word
-        arcs = self.arcs(word)
-        before = self.forward(arcs, len(word))
-        after = [-math.inf] * len(word) + [0.0]
-        for start, end, piece, weight in sorted(arcs, key=lambda a: -a[0]):
-            a, b = after[start], after[end] + weight
-            if a < b:
-                a, b = b, a
-            after[start] = a + math.log1p(math.exp(b - a))
-            counts[piece] += times * math.exp(before[start] + weight + after[end] - before[-1])
+        total, arcs = self.forward(WORD_START + word)
+        reached = [0.0] * (len(total) - 1) + [float(times)]
+        for end in range(len(total) - 1, 0, -1):
+            for start, piece, weight in arcs[end]:
+                uses = reached[end] * math.exp(weight - total[end])
+                counts[piece] += uses
+                reached[start] += uses
 
 
 def vocabulary(model: bytes) -> dict[str, float]:

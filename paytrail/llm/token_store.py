@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from paytrail.llm.anchors import LAST_ID
-from paytrail.llm.storage import new_folder
+from paytrail.llm.storage import new_folder, stored
 from paytrail.llm.wordpieces import WordEncoder, tokenizer_file
 
 ORC_OPTIONS = {
@@ -29,7 +29,7 @@ ORC_OPTIONS = {
     "orc.stripe.size": str(16 << 20),
 }
 #: Bytes of text encoded at once.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 #: Words that are a run of Latin letters with nothing but sentence marks after it.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
@@ -93,8 +93,8 @@ def token_index(frame: DataFrame) -> DataFrame:
                 n_tokens=batch["ids"].str.len(),
                 ids_crc32=[zlib.crc32(np.ascontiguousarray(ids, "<u4").tobytes()) for ids in batch["ids"]])
 
-    rows = (frame.select("doc_id", "ids", F.col("_metadata.file_name").alias("file"))
-            .mapInPandas(measure, "file string, doc_id long, n_tokens long, ids_crc32 long"))
+    rows = stored(frame.select("doc_id", "ids", F.col("_metadata.file_name").alias("file"))
+                  .mapInPandas(measure, "file string, doc_id long, n_tokens long, ids_crc32 long"), "token-index")
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))

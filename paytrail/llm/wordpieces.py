@@ -6,8 +6,8 @@ import os
 from array import array
 from collections.abc import Callable
 
-#: Words remembered by one task; the memory is emptied when it is full.
-REMEMBERED = 600_000
+#: Words remembered by one task; when the memory is full, only those of the present texts stay.
+REMEMBERED = 200_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -24,10 +24,10 @@ class WordEncoder:
 
     def __call__(self, texts: list[list[bytes]]) -> list[bytes]:
         """The ids of each text, given as its words."""
-        fresh = list(set().union(*texts) - self.known.keys())
+        words = set().union(*texts)
+        fresh = list(words - self.known.keys())
         if len(self.known) + len(fresh) > REMEMBERED:
-            self.known = {}
-            fresh = list(set().union(*texts))
+            self.known = {w: self.known[w] for w in words & self.known.keys()}
         for low in range(0, len(fresh), 5_000):
             part = fresh[low:low + 5_000]
             for word, ids in zip(part, self.encode([w.decode() for w in part])):
