@@ -2,24 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paytrail.session import checkpoint_dir
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; only a session on one machine may fall back to a temporary one."""
-    configured = checkpoint_dir(spark)
-    if configured:
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local["):
-        raise ValueError("set spark.checkpoint.dir to storage that all executors share")
-    folder = tempfile.mkdtemp(prefix="paytrail-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+from paytrail.session import shared_folder
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
