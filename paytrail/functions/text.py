@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paytrail.functions.levels import FALSE_WORDS, MISSING_TEXT, TRUE_WORDS
 
 ColumnOrName = Column | str
+WHITE_SPACE = " \t\n\r\f\v"
 
 # month/day/year with one- or two-digit month and day and a two- or four-digit year
 MDY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2}|\d{4})$"
@@ -22,14 +23,14 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def clean_text(c: ColumnOrName) -> Column:
-    """Trim surrounding spaces; empty text and 'NA' become null. Case is kept."""
-    trimmed = F.trim(_col(c))
+    """Trim surrounding white space; empty text and 'NA' become null. Case is kept."""
+    trimmed = F.trim(_col(c), F.lit(WHITE_SPACE))
     return F.when(~trimmed.isin(*MISSING_TEXT), trimmed)
 
 
 def parse_yes_no(c: ColumnOrName) -> Column:
     """Yes/no text to boolean: true and false words in any case; anything else is null."""
-    word = F.lower(F.trim(_col(c)))
+    word = F.lower(F.trim(_col(c), F.lit(WHITE_SPACE)))
     return F.when(word.isin(*TRUE_WORDS), F.lit(True)).when(word.isin(*FALSE_WORDS), F.lit(False))
 
 

@@ -49,7 +49,7 @@ def shape_physicians(physicians: DataFrame) -> DataFrame:
 
 def feature_physicians(physicians: DataFrame, payments: DataFrame) -> DataFrame:
     """Physicians that get a feature row: a licence slot and at least one payment row."""
-    payers = payments.select(F.col("physician_id").alias("id")).where(F.col("id").isNotNull())
+    payers = payments.select(F.col("physician_id").alias("id")).where(F.col("id").isNotNull()).distinct()
     return physicians.where(has_licence_slot()).join(payers, "id", "left_semi")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,33 +13,32 @@ from paytrail.operators.clean import ingested_payments
 from paytrail.operators.entities import LICENSE_COLUMNS
 from paytrail.operators.entities import shape_physicians as shape_rows
 from paytrail.plans.sql_text import clean_payments_select, text, typed_payments_select, typed_physicians_select
+from paytrail.session import shared_folder
 from paytrail.sources.csv import write_table
 from paytrail.sources.tables import PAYMENT_COLUMNS, load_companies, load_payments, load_physicians
 
 
-def ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed payments, one row per record id: the latest published version, then the greatest amount."""
-    return ingested_payments(load_payments(spark, data_dir))
+def written(table: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Write ``table`` to a new folder ``name`` and read it back; by default under the shared checkpoint folder."""
+    spark = table.sparkSession
+    path = f"{(out_dir or f'{shared_folder(spark)}/ingested-{uuid.uuid4().hex}').rstrip('/')}/{name}"
+    write_table(table, path)
+    return spark.read.parquet(path)
 
 
-def ingest_physicians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed physicians without the personal name and address columns."""
-    return load_physicians(spark, data_dir)
+def ingest_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write typed payments, one row per record id: the latest published version, then the greatest amount."""
+    return written(ingested_payments(load_payments(spark, data_dir)), "payments", out_dir)
 
 
-def ingest_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed companies."""
-    return load_companies(spark, data_dir)
+def ingest_physicians(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write typed physicians without the personal name and address columns."""
+    return written(load_physicians(spark, data_dir), "physicians", out_dir)
 
 
-def ingest_all(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the three typed tables under ``out_dir``; returns the written paths."""
-    jobs = {"payments": ingest_payments, "physicians": ingest_physicians, "companies": ingest_companies}
-    paths = {}
-    for name, job in jobs.items():
-        paths[name] = f"{out_dir.rstrip('/')}/{name}"
-        write_table(job(spark, data_dir), paths[name])
-    return paths
+def ingest_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write typed companies."""
+    return written(load_companies(spark, data_dir), "companies", out_dir)
 
 
 def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:

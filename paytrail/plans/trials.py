@@ -54,7 +54,7 @@ def trial_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.count("balanced_accuracy") >= 2,
                F.stddev_samp("balanced_accuracy") / F.sqrt(F.count("balanced_accuracy"))).alias("std_err"))
     trials = read_table(spark, data_dir, "tuning_trials")
-    return trials.join(per_trial, "trial_id", "left")
+    return trials.join(per_trial, "trial_id", "left").fillna(0, subset=["n"])
 
 
 def ranked_trials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -46,15 +46,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder; set ``fallback`` only when none is configured.
-
-    ``fallback`` is meant for tests and single-machine runs. On a cluster the folder must be
-    on shared storage, which is why the configured setting always wins.
-    """
-    current = checkpoint_dir(spark)
-    if current:
-        return current
-    os.makedirs(fallback, exist_ok=True)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder; only a session on one machine may fall back to a temporary one."""
+    configured = checkpoint_dir(spark)
+    if configured:
+        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to storage that all executors share")
+    folder = tempfile.mkdtemp(prefix="paytrail-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder

@@ -82,12 +82,13 @@ def _typed(raw: DataFrame, types: list[tuple[str, str]], special: dict | None =
     """Project ``raw`` to ``types`` by name: text is cleaned, other values cast with ``try_cast``."""
     special = special or {}
     present = {c.lower(): c for c in raw.columns}
+    missing = [name for name, _ in types if name.lower() not in present]
+    if missing:
+        raise ValueError(f"the input has no column {', '.join(missing)}")
     exprs = []
     for name, dtype in types:
-        source = present.get(name.lower())
-        if source is None:
-            exprs.append(F.lit(None).cast(dtype).alias(name))
-        elif name in special:
+        source = present[name.lower()]
+        if name in special:
             exprs.append(special[name](F.col(source)).cast(dtype).alias(name))
         elif dtype == "string":
             exprs.append(clean_text(F.col(source)).alias(name))

@@ -71,3 +71,14 @@ def test_pipeline_model_round_trips(spark, sf_dir, tmp_path):
     a = model.transform(table)
     b = loaded.transform(table)
     assert a.columns == b.columns and a.exceptAll(b).count() == 0
+
+
+def test_open_ended_levels_stay_off_the_driver(spark):
+    """More towns and specialty levels than any fixed limit would allow; made up for the test."""
+    from paytrail.operators import preprocess
+
+    rows = spark.range(120_000).selectExpr("concat('town', id) as city", "concat('s', id % 1200) as specialty")
+    rows = rows.unionByName(spark.range(5_000).selectExpr("'big' as city", "'s1' as specialty"))
+    pooled = preprocess.PoolRare(inputCols=["city"]).fit(rows)
+    assert {r.city for r in pooled.transform(rows).select("city").distinct().collect()} == {"big", "other"}
+    assert len(preprocess.OneHot(inputCols=["specialty"]).fit(rows).output_columns()) == 1200
