@@ -6,6 +6,7 @@ statistics or Bloom filter rule out the documents it wants.
 
 from __future__ import annotations
 
+import functools
 import re
 import zlib
 from collections.abc import Iterator
@@ -34,13 +35,18 @@ BATCH_BYTES = 2 << 20
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 
+@functools.lru_cache(maxsize=1)
 def word_encoder(tokenizer: bytes) -> WordEncoder:
-    """Encode words one by one; plain ones only need lower case and the vocabulary's letter for each byte."""
+    """Encode words one by one; plain ones only need lower case and the vocabulary's letter for each byte.
+
+    A worker process keeps the encoder, and the words it knows, for its next task.
+    """
     model = Tokenizer.from_buffer(tokenizer)
     tokenize, match = model.model.tokenize, _PLAIN.fullmatch
     as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     spelled = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
     whole = lambda words: [e.ids for e in model.encode_batch(words, add_special_tokens=False)]
+    spell = lambda letters: letters if letters.isascii() else letters.translate(spelled)
     marks: dict[str, list[int]] = {"": []}
 
     def encode(words: list[str]) -> list[list[int]]:
@@ -48,7 +54,7 @@ def word_encoder(tokenizer: bytes) -> WordEncoder:
         others = iter(whole([w for w, m in zip(words, plain) if not m]))
         fresh = list({m[2] for m in plain if m} - marks.keys())
         marks.update(zip(fresh, whole(fresh)))
-        return [[t.id for t in tokenize(m[1].lower().translate(spelled))] + marks[m[2]] if m else next(others) for m in plain]
+        return [[t.id for t in tokenize(spell(m[1].lower()))] + marks[m[2]] if m else next(others) for m in plain]
 
     return WordEncoder(encode, "i")
 
