@@ -7,7 +7,7 @@ from array import array
 from collections.abc import Callable
 
 #: Words remembered by one task; when the memory is full, only those of the present texts stay.
-REMEMBERED = 350_000
+REMEMBERED = 250_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
