@@ -7,11 +7,13 @@ to split a word, so no single segmentation is preferred.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections import Counter
 from collections.abc import Iterator
-from operator import itemgetter
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import sentencepiece
@@ -24,46 +26,79 @@ from paytrail.llm.wordpieces import tokenizer_file
 
 #: The most frequent words, whose scores every task holds; all others are joined.
 HEAD_WORDS = 1 << 17
-WORD_START = "▁"
+WORD_START, WORD_END = "▁", "\n"
 _LOG10 = math.log(10)
 BATCH_BYTES = 4 << 20
 
 
 class Lattice:
-    """Pieces with their log probabilities; a character outside the vocabulary is spelled in bytes."""
+    """Pieces with their log probabilities; a character outside the vocabulary is spelled in bytes.
+
+    Many words are read at once. Each place between two characters is a node, each piece found in a word is
+    an arc from the node before it to the node after it, and all words advance together, one place at a time.
+    """
 
     def __init__(self, pieces: dict[str, float], unknown_byte: float):
         self.pieces, self.unknown_byte = pieces, unknown_byte
-        self.longest = max(map(len, pieces), default=1)
-
-    def forward(self, word: str) -> tuple[list[float], list[list[tuple[int, str, float]]]]:
-        """Log probability of each prefix, summed over its segmentations, and the pieces (start, piece, weight) that end there."""
-        total, arcs, get = [0.0], [[]], self.pieces.get
-        for end in range(1, len(word) + 1):
-            found = []
-            for start in range(max(0, end - self.longest), end):
-                weight = get(word[start:end])
-                if weight is not None:
-                    found.append((start, word[start:end], total[start] + weight))
-                elif start == end - 1:
-                    found.append((start, "", total[start] + self.unknown_byte * len(word[start:end].encode())))
-            most = max(found, key=itemgetter(2))[2]
-            total.append(most + math.log(sum([math.exp(weight - most) for _, _, weight in found])))
-            arcs.append(found)
-        return total, arcs
-
-    def score(self, word: str) -> float:
-        return self.forward(WORD_START + word)[0][-1]
-
-    def expected(self, word: str, times: int, counts: Counter) -> None:
-        """Add the expected number of uses of each piece in ``times`` readings of the word."""
-        total, arcs = self.forward(WORD_START + word)
-        reached = [0.0] * (len(total) - 1) + [float(times)]
-        for end in range(len(total) - 1, 0, -1):
-            for start, piece, weight in arcs[end]:
-                uses = reached[end] * math.exp(weight - total[end])
-                counts[piece] += uses
-                reached[start] += uses
+
+    @functools.cached_property
+    def finder(self) -> ahocorasick.Automaton:
+        finder = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for i, piece in enumerate(self.pieces):
+            if WORD_END not in piece:
+                finder.add_word(piece, i)
+        finder.make_automaton()
+        return finder
+
+    @functools.cached_property
+    def tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """Log probability and length of each piece."""
+        return np.array([*self.pieces.values()], float), np.array([*map(len, self.pieces)], np.int64)
+
+    def forward(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, pd.DataFrame, np.ndarray]:
+        """Log probability of each node summed over its segmentations, last node of each word, and arcs with the bounds of each place."""
+        text = "".join([WORD_START + w + WORD_END for w in words])
+        letters = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        last = np.flatnonzero(letters == ord(WORD_END))
+        place = np.arange(len(letters)) - np.repeat(np.append(0, last + 1)[:-1], np.diff(last, prepend=-1))
+
+        weights, lengths = self.tables
+        found = np.fromiter(chain.from_iterable(self.finder.iter(text)), np.int64).reshape(-1, 2) if len(self.finder) else np.empty((0, 2), np.int64)
+        end, piece = found[:, 0] + 1, found[:, 1]
+        spelled = letters != ord(WORD_END)
+        spelled[end[lengths[piece] == 1] - 1] = False
+        spelled = np.flatnonzero(spelled)
+        n_bytes = 1 + sum((letters[spelled] >= limit).astype(np.int64) for limit in (0x80, 0x800, 0x10000))
+        arcs = pd.DataFrame({"start": np.append(end - lengths[piece], spelled), "end": np.append(end, spelled + 1),
+                             "piece": np.append(piece, np.full(len(spelled), len(weights))),
+                             "weight": np.append(weights[piece], self.unknown_byte * n_bytes)})
+        arcs = arcs.iloc[np.lexsort((arcs["end"], place[arcs["end"]]))]
+
+        start, end, weight = (arcs[c].to_numpy() for c in ("start", "end", "weight"))
+        bounds = np.searchsorted(place[end], np.arange(1, place.max(initial=0) + 2))
+        total = np.zeros(len(letters))
+        for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            nodes = end[low:high]
+            opens = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1]))
+            total[nodes[opens]] = np.logaddexp.reduceat(total[start[low:high]] + weight[low:high], opens)
+        return total, last, arcs, bounds
+
+    def score(self, words: list[str]) -> np.ndarray:
+        """Log probability of each word."""
+        total, last, _, _ = self.forward(words)
+        return total[last]
+
+    def expected(self, words: list[str], times: np.ndarray) -> np.ndarray:
+        """Expected uses of each piece when each word is read so many times; the last entry is for spelled characters."""
+        total, last, arcs, bounds = self.forward(words)
+        start, end, piece, weight = (arcs[c].to_numpy() for c in ("start", "end", "piece", "weight"))
+        uses = np.exp(total[start] + weight - total[end])
+        reached = np.zeros(len(total))
+        reached[last] = times
+        for low, high in zip(bounds[-2::-1].tolist(), bounds[:0:-1].tolist()):
+            uses[low:high] *= reached[end[low:high]]
+            np.add.at(reached, start[low:high], uses[low:high])
+        return np.bincount(piece, uses, len(self.pieces) + 1)
 
 
 def vocabulary(model: bytes) -> dict[str, float]:
@@ -78,6 +113,10 @@ def vocabulary(model: bytes) -> dict[str, float]:
     return {processor.id_to_piece(i): float(s) for i, s in zip(usable, scores)}
 
 
+def decoded(words: pd.Series) -> list[str]:
+    return [w.decode("utf-8", "replace") for w in words]
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """Distinct lower-case words of all texts, with how often the training texts have them."""
 
@@ -98,12 +137,10 @@ def learn_pieces(words: DataFrame, documents: int, model: bytes) -> tuple[Lattic
     first = Lattice(vocabulary(model), -20.0)
 
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = Counter()
+        uses = np.zeros(len(first.pieces) + 1)
         for batch in batches:
-            for word, times in zip(batch["word"], batch["times"]):
-                first.expected(word.decode("utf-8", "replace"), times, counts)
-        if counts:
-            yield pd.DataFrame({"piece": list(counts), "uses": list(counts.values())})
+            uses += first.expected(decoded(batch["word"]), batch["times"].to_numpy())
+        yield pd.DataFrame({"piece": [*first.pieces, ""], "uses": uses})[uses > 0]
 
     found = (words.where("times > 0").mapInPandas(expect, "piece string, uses double")
              .groupBy("piece").agg(F.sum("uses").alias("uses")).toPandas())  # at most one row for each piece
@@ -136,7 +173,7 @@ def score_documents(docs: DataFrame, tokenizer_dir: str | None = None, tokenizer
         for batch in batches:
             data, starts, stops = split_words(b" ".join(batch["word"]))
             yield pd.DataFrame({"word": RangeHash(data)(starts, stops).view(np.int64), "times": batch["times"],
-                                "log_p": [lattice.score(w.decode("utf-8", "replace")) / _LOG10 for w in batch["word"]]})
+                                "log_p": lattice.score(decoded(batch["word"])) / _LOG10})
 
     weighed = stored(words.mapInPandas(weigh, "word long, times long, log_p double"), "word-scores")
     head = weighed.orderBy(F.desc("times"), "word").limit(HEAD_WORDS).toPandas().sort_values("word", ignore_index=True)

@@ -21,10 +21,12 @@ def test_lattice_sums_over_all_segmentations():
             parts, held = (parts + [held], c) if cut else (parts, held + c)
         weights = [pieces.get(p, -18.0 if p == "é" else None) for p in parts + [held]]
         total += 0 if None in weights else math.exp(sum(weights))
-    assert math.isclose(model.score("abé"), math.log(total))
-    counts = Counter()
-    model.expected("abé", 2, counts)
-    assert math.isclose(counts[""], 2) and math.isclose(counts["▁"] + counts["▁a"] + counts["▁ab"], 2)
+    scores = model.score(["b", "abé", "", "abé"])
+    assert math.isclose(scores[1], math.log(total)) and scores[3] == scores[1]
+    assert math.isclose(scores[0], -4.0) and math.isclose(scores[2], -1.0)
+    assert len(model.score([])) == 0
+    uses = dict(zip([*pieces, "spelled"], model.expected(["abé", "b"], [2, 0])))
+    assert math.isclose(uses["spelled"], 2) and math.isclose(uses["▁"] + uses["▁a"] + uses["▁ab"], 2)
 
 
 @pytest.mark.parametrize("head", [1 << 17, 3])
