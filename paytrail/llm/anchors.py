@@ -72,7 +72,12 @@ def split_bytes(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def split_words(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words between ASCII white space, joined by one space each."""
-    data = np.frombuffer(b" ".join((text or b"").split()), np.uint8)
+    return word_bounds(b" ".join((text or b"").split()))
+
+
+def word_bounds(joined: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes and the byte range of each word of words joined by one space."""
+    data = np.frombuffer(joined, np.uint8)
     if not len(data):
         return data, np.empty(0, np.int64), np.empty(0, np.int64)
     spaces = np.flatnonzero(data == 32)

@@ -65,13 +65,13 @@ def measures(model: bytes) -> Callable[[Column], Column]:
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        encoder = WordEncoder(lambda words: processor.encode(words, num_threads=1), "H")
+        encoder = WordEncoder(lambda words: processor.encode(words, num_threads=1), np.uint16)
         for batch in batches:
             rows = []
             for _, part in batch.groupby(batch.str.len().cumsum() // BATCH_BYTES):
-                for text, ids in zip(part, encoder([t.split() for t in part])):
+                for text, ids in zip(part, encoder(part)):
                     counts = text_counts(text)
-                    rows.append((*counts, *token_measures(np.frombuffer(ids, np.uint16), counts[1]),
+                    rows.append((*counts, *token_measures(ids, counts[1]),
                                  "latin" if 2 * len(_LATIN.findall(text)) >= counts[1] else "other"))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in MEASURES.split(", ")])
 

@@ -7,6 +7,7 @@ statistics or Bloom filter rule out the documents it wants.
 from __future__ import annotations
 
 import functools
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -41,6 +42,7 @@ def word_encoder(tokenizer: bytes) -> WordEncoder:
 
     A worker process keeps the encoder, and the words it knows, for its next task.
     """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task on each core
     model = Tokenizer.from_buffer(tokenizer)
     tokenize, match = model.model.tokenize, _PLAIN.fullmatch
     as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -56,7 +58,7 @@ def word_encoder(tokenizer: bytes) -> WordEncoder:
         marks.update(zip(fresh, whole(fresh)))
         return [[t.id for t in tokenize(spell(m[1].lower()))] + marks[m[2]] if m else next(others) for m in plain]
 
-    return WordEncoder(encode, "i")
+    return WordEncoder(encode)
 
 
 def encode_texts(docs: DataFrame, tokenizer: bytes, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -64,12 +66,10 @@ def encode_texts(docs: DataFrame, tokenizer: bytes, end_id: int, id_col: str = "
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(tokenizer)
-        end = np.array([end_id], "<i4").tobytes()
         for batch in batches:
             sizes = batch["text"].str.len().cumsum()
             for _, part in batch.groupby(sizes // BATCH_BYTES):
-                ids = encoder([t.split() for t in part["text"]])
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": [np.frombuffer(i + end, "<i4") for i in ids]})
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": [np.append(ids, np.int32(end_id)) for ids in encoder(part["text"])]})
 
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("doc_id"),
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))

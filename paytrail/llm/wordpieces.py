@@ -1,13 +1,19 @@
-"""Encode whole texts word by word, each distinct word once per batch, with a bounded memory of words."""
+"""Encode whole texts word by word, each distinct word once, with a bounded memory of words."""
 
 from __future__ import annotations
 
 import os
-from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import chain
+
+import numpy as np
+
+from paytrail.llm.anchors import RangeHash, word_bounds
 
 #: Words remembered by one task; when the memory is full, only those of the present texts stay.
-REMEMBERED = 250_000
+REMEMBERED = 1_000_000
+#: Words looked up at once.
+STEP = 1 << 18
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -17,20 +23,59 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 class WordEncoder:
-    """Token ids of words as the bytes of an array of the given kind, for tokenizers that never join words."""
-
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], kind: str = "i"):
-        self.encode, self.kind, self.known = encode, kind, {}
-
-    def __call__(self, texts: list[list[bytes]]) -> list[bytes]:
-        """The ids of each text, given as its words."""
-        words = set().union(*texts)
-        fresh = list(words - self.known.keys())
-        if len(self.known) + len(fresh) > REMEMBERED:
-            self.known = {w: self.known[w] for w in words & self.known.keys()}
-        for low in range(0, len(fresh), 5_000):
-            part = fresh[low:low + 5_000]
-            for word, ids in zip(part, self.encode([w.decode() for w in part])):
-                self.known[word] = array(self.kind, ids).tobytes()
-        find = self.known.__getitem__
-        return [b"".join(map(find, words)) for words in texts]
+    """Token ids of whole texts, for tokenizers that never join words.
+
+    Known words are kept in flat arrays, found by a 64-bit hash, so that a million of them take little memory.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], kind: type = np.int32):
+        self.encode = encode
+        self.hashes, self.ids = np.empty(0, np.uint64), np.empty(0, kind)
+        self.starts, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def __call__(self, texts: Iterable[bytes]) -> list[np.ndarray]:
+        """The ids of each text."""
+        words = [t.split() for t in texts]
+        data, starts, stops = word_bounds(b" ".join(chain.from_iterable(words)))
+        parts = [self.look_up(data, starts[low:low + STEP], stops[low:low + STEP]) for low in range(0, len(starts), STEP)]
+        ids = np.concatenate([self.ids[:0], *(part for part, _ in parts)])
+        ends = np.concatenate([[0], *(sizes for _, sizes in parts)]).cumsum()[np.cumsum([0, *map(len, words)])]
+        return [ids[low:high] for low, high in zip(ends[:-1].tolist(), ends[1:].tolist())]
+
+    def look_up(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words in a row, and how many each word has."""
+        origin = starts[0]
+        hashes, first, which = np.unique(RangeHash(data[origin:stops[-1]])(starts - origin, stops - origin),
+                                         return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.append(self.hashes, np.uint64(0))[at] == hashes
+        known &= at < len(self.hashes)
+        if not known.all():
+            if len(self.hashes) + len(hashes) > REMEMBERED:
+                self.keep(at[known])
+            first = first[~known]
+            self.learn(hashes[~known], [data[a:b].tobytes().decode() for a, b in zip(starts[first].tolist(), stops[first].tolist())])
+            at = np.searchsorted(self.hashes, hashes)
+        return self.ids_at(at[which])
+
+    def ids_at(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = self.sizes[at]
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(sizes.sum())], sizes
+
+    def keep(self, at: np.ndarray) -> None:
+        """Forget all words but those at the given places."""
+        self.hashes, (self.ids, self.sizes) = self.hashes[at], self.ids_at(at)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        ids, sizes = [self.ids], []
+        for low in range(0, len(words), 5_000):
+            found = self.encode(words[low:low + 5_000])
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), self.ids.dtype))
+        sizes = np.array(sizes, np.int64)
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.ids = np.insert(self.hashes, at, hashes), np.concatenate(ids)
+        self.starts, self.sizes = np.insert(self.starts, at, starts), np.insert(self.sizes, at, sizes)
