@@ -58,7 +58,7 @@ def word_encoder(tokenizer: bytes) -> WordEncoder:
         marks.update(zip(fresh, whole(fresh)))
         return [[t.id for t in tokenize(spell(m[1].lower()))] + marks[m[2]] if m else next(others) for m in plain]
 
-    return WordEncoder(encode)
+    return WordEncoder(encode, marks_apart=True)
 
 
 def encode_texts(docs: DataFrame, tokenizer: bytes, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -69,7 +69,7 @@ def encode_texts(docs: DataFrame, tokenizer: bytes, end_id: int, id_col: str = "
         for batch in batches:
             sizes = batch["text"].str.len().cumsum()
             for _, part in batch.groupby(sizes // BATCH_BYTES):
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": [np.append(ids, np.int32(end_id)) for ids in encoder(part["text"])]})
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": [np.append(ids, np.int32(end_id)) for ids in encoder(part["text"].map(bytes.lower))]})
 
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("doc_id"),
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))

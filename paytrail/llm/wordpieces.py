@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable, Iterable
 from itertools import chain
 
@@ -14,6 +15,7 @@ from paytrail.llm.anchors import RangeHash, word_bounds
 REMEMBERED = 1_000_000
 #: Words looked up at once.
 STEP = 1 << 18
+_MARK, _PLAIN = (np.isin(np.arange(256), list(letters)) for letters in (b".,;:!?", string.ascii_letters.encode() + string.digits.encode()))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -26,10 +28,12 @@ class WordEncoder:
     """Token ids of whole texts, for tokenizers that never join words.
 
     Known words are kept in flat arrays, found by a 64-bit hash, so that a million of them take little memory.
+    With ``marks_apart``, for tokenizers that never join letters and punctuation, a sentence mark after a plain
+    letter or digit counts as a word of its own, which leaves far fewer distinct words.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], kind: type = np.int32):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], kind: type = np.int32, marks_apart: bool = False):
+        self.encode, self.marks_apart = encode, marks_apart
         self.hashes, self.ids = np.empty(0, np.uint64), np.empty(0, kind)
         self.starts, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
 
@@ -37,9 +41,14 @@ class WordEncoder:
         """The ids of each text."""
         words = [t.split() for t in texts]
         data, starts, stops = word_bounds(b" ".join(chain.from_iterable(words)))
+        firsts = np.cumsum([0, *map(len, words)])
+        if self.marks_apart:
+            marked = np.flatnonzero((stops - starts > 1) & _MARK[data[stops - 1]] & _PLAIN[data[stops - 2]])
+            starts, stops = np.insert(starts, marked + 1, stops[marked] - 1), np.insert(stops, marked, stops[marked] - 1)
+            firsts += np.searchsorted(marked, firsts)
         parts = [self.look_up(data, starts[low:low + STEP], stops[low:low + STEP]) for low in range(0, len(starts), STEP)]
         ids = np.concatenate([self.ids[:0], *(part for part, _ in parts)])
-        ends = np.concatenate([[0], *(sizes for _, sizes in parts)]).cumsum()[np.cumsum([0, *map(len, words)])]
+        ends = np.concatenate([[0], *(sizes for _, sizes in parts)]).cumsum()[firsts]
         return [ids[low:high] for low, high in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
     def look_up(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
