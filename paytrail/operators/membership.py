@@ -1,9 +1,9 @@
 """Marking rows whose value belongs to a set computed from the data (``x %in% set``).
 
 Membership here is two-valued: a row is either in the set or not, never null. Whether a null
-value can match a null member is a choice (``match_nulls``). The set is joined, never
-collected: it is broadcast only after a count shows it is small, otherwise Spark shuffles
-both sides, and adaptive execution splits any skewed key.
+value can match a null member is a choice (``match_nulls``). The set is computed once, stored and
+joined, never collected: it is broadcast only after a count shows it is small, otherwise Spark
+shuffles both sides, and adaptive execution splits any skewed key.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paytrail.storage import stored
+
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
@@ -40,7 +42,7 @@ def mark_members(df: DataFrame, column: str, members: DataFrame, member_column:
     right = members.select(F.col(member_column).alias("_member"), F.lit(True).alias("_hit"), *extra)
     if not match_nulls:
         right = right.where(F.col("_member").isNotNull())
-    right = maybe_broadcast(right, "_member", **limits)
+    right = maybe_broadcast(stored(right, "members"), "_member", **limits)
     cond = F.col(column).eqNullSafe(F.col("_member")) if match_nulls else F.col(column) == F.col("_member")
     joined = df.join(right, cond, "left")
     return joined.withColumn(mark, F.coalesce(F.col("_hit"), F.lit(False))).drop("_member", "_hit")

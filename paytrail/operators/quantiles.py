@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
 SKETCH_ACCURACY = 10000
+#: Range boundaries are searched in blocks of this many: first for the block, then inside it.
+BLOCK = 32
 
 
 def bucket_count(spark) -> int:
@@ -48,11 +50,14 @@ def cumulative_counts(df: DataFrame, value: str, groups: Sequence[str] = (),
     else:
         probs = [i / n_buckets for i in range(1, n_buckets)]
         bounds = counts.groupBy(*groups).agg(
-            F.percentile_approx(value, probs, SKETCH_ACCURACY).alias("_bounds"))
+            F.percentile_approx(value, probs, SKETCH_ACCURACY).alias("_bounds")) \
+            .withColumn("_blocks", F.filter("_bounds", lambda b, i: i % BLOCK == BLOCK - 1))
+        below = lambda limits: F.size(F.filter(limits, lambda b: b < F.col(value)))
         # one row per group: bounded by the number of groups
         bucketed = counts.join(F.broadcast(bounds), groups).withColumn(
-            "_bucket", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col(value))), F.lit(0))) \
-            .drop("_bounds")
+            "_block", BLOCK * below("_blocks")).withColumn(
+            "_bucket", F.col("_block") + below(F.slice("_bounds", F.col("_block") + 1, F.lit(BLOCK)))) \
+            .drop("_bounds", "_blocks", "_block")
     totals = bucketed.groupBy(*groups, "_bucket").agg(F.sum("cnt").alias("_bucket_n"))
     by_group = Window.partitionBy(*groups)
     offsets = totals.select(

@@ -22,6 +22,7 @@ from paytrail.functions.levels import (FORM_LEVELS, NATURE_LEVELS, PRODUCT_LEVEL
                                        RECIPIENT_LEVELS, RELATED_LEVELS)
 from paytrail.operators.membership import mark_members, maybe_broadcast
 from paytrail.operators.quantiles import assign_bins, discrete_cuts
+from paytrail.storage import stored
 
 PHYSICIAN = "physician_id"
 COMPANY = "company_id"
@@ -128,7 +129,7 @@ def physician_rollup(payments: DataFrame, features: Sequence[str] = FEATURES, la
         else:
             rows = mark_members(rows, NOTE, flagged_contexts(payments), NOTE, "_flag_note")
     if "group" in need:
-        rows = assign_bins(rows, AMOUNT, amount_decile_cuts(payments), 10, "_decile")
+        rows = assign_bins(rows, AMOUNT, stored(amount_decile_cuts(payments), "decile-cuts"), 10, "_decile")
     if "date" in need:
         day_zero = payments.agg(F.min("date")).scalar()
         rows = rows.withColumn("_days", F.datediff(F.col("date"), day_zero))

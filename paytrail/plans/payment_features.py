@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from paytrail.functions.levels import (FORM_LEVELS, NATURE_LEVELS, PRODUCT_LEVELS, RECIPIENT_LEVELS,
                                        RELATED_LEVELS)
 from paytrail.operators.clean import clean_payments
-from paytrail.operators.entities import feature_physicians, shape_physicians
-from paytrail.operators.rollup import FEATURES, LABEL, known_physicians, physician_rollup
+from paytrail.operators.entities import shape_physicians
+from paytrail.operators.rollup import (AMOUNT, FEATURES, LABEL, MONEY, PHYSICIAN, known_physicians, physician_rollup,
+                                       with_amount_decile)
 from paytrail.operators.rollup import ownership_label as label_physicians
 from paytrail.plans.sql_text import clean_payments_select, typed_physicians_select
 from paytrail.sources.tables import load_payments, load_physicians
@@ -100,6 +101,27 @@ def product_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup_job(spark, data_dir, list(PRODUCT_LEVELS))
 
 
+def missing_aware_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean amount, typical decile, elapsed days and payment count, each missing if any value behind it is.
+
+    An incomplete total then never passes for a complete one. Day zero is missing if any payment lacks a valid
+    date, and with it every sum of days.
+    """
+    payments = cleaned_payments(spark, data_dir)
+    day_zero = payments.agg(F.when(F.count("date") == F.count("*"), F.min("date"))).scalar()
+    rows = with_amount_decile(payments).withColumn("days", F.datediff("date", day_zero))
+
+    def complete(column: str, value: F.Column) -> F.Column:
+        return F.when(F.count(column) == F.count("*"), value)
+
+    rolled = rows.groupBy(PHYSICIAN).agg(
+        complete(AMOUNT, F.sum(F.col(AMOUNT).cast(MONEY)).cast("double") / F.count("*")).alias("avg_payment"),
+        complete("decile", F.bround(F.avg("decile"), 0).cast("int")).alias("group"),
+        complete("days", F.sum("days")).alias("date"),
+        complete("number_of_payments", F.sum("number_of_payments")).alias("number_of_payments"))
+    return known_physicians(rolled, load_physicians(spark, data_dir))
+
+
 def physician_payment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core slice: mean amount, total payments, rows per form, flagged-company rows, label."""
     return rollup_job(spark, data_dir, ["avg_payment", "number_of_payments", *FORM_LEVELS, "company"], label=True)
@@ -238,6 +260,17 @@ SELECT physician_id,
 FROM p LEFT JOIN f ON p.company_id = f.company_id
 WHERE {_KNOWN} GROUP BY physician_id"""
 
+MISSING_AWARE_ROLLUP_SQL = f"""
+WITH {_P}, {_CUTS}, z AS (SELECT CASE WHEN count(date) = count(*) THEN min(date) END AS d0 FROM p),
+b AS (SELECT *, total_amount_of_payment_usdollars AS amount, CASE WHEN total_amount_of_payment_usdollars IS NOT NULL
+  THEN 1 + (SELECT count(*) FROM cuts WHERE cut < total_amount_of_payment_usdollars) END AS bin FROM p)
+SELECT physician_id,
+  CASE WHEN count(amount) = count(*) THEN CAST(sum(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) / count(*) END AS avg_payment,
+  CASE WHEN count(amount) = count(*) THEN CAST(round_even(avg(bin), 0) AS INTEGER) END AS "group",
+  CAST(sum(date_diff('day', (SELECT d0 FROM z), date)) AS BIGINT) AS date,
+  CASE WHEN count(number_of_payments) = count(*) THEN CAST(sum(number_of_payments) AS BIGINT) END AS number_of_payments
+FROM b WHERE {_KNOWN} GROUP BY physician_id"""
+
 _TRAIN_OWNERS = """ph AS (SELECT id FROM physicians WHERE trim("set") = 'train')"""
 
 LEAK_SAFE_EXPOSURE_SQL = f"""

@@ -17,6 +17,7 @@ from paytrail.operators.rollup import LABEL
 from paytrail.plans.payment_features import cleaned_payments, leak_safe_feature_table
 from paytrail.plans.sql_text import clean_payments_select, typed_physicians_select
 from paytrail.sources.tables import load_physicians
+from paytrail.storage import stored
 
 NOMINAL = ["set", "city", "state", *SPECIALTY_LEVELS]
 ONE_HOT = [*SPECIALTY_LEVELS, "state"]
@@ -25,9 +26,9 @@ KEY = "physician_id"
 
 
 def nominal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nominal columns of every feature-table physician."""
+    """The nominal columns of every feature-table physician, stored because every step reads them again."""
     physicians = feature_physicians(load_physicians(spark, data_dir), cleaned_payments(spark, data_dir))
-    return nominal_columns(physicians)
+    return stored(nominal_columns(physicians), "nominal-columns")
 
 
 def _training(df: DataFrame) -> DataFrame:
@@ -86,14 +87,14 @@ def fit_preprocessing(train: DataFrame):
 
 def preprocess_physician_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leak-safe feature table, preprocessed by a chain fitted on its training rows."""
-    table = leak_safe_feature_table(spark, data_dir)
+    table = stored(leak_safe_feature_table(spark, data_dir), "features")
     model = fit_preprocessing(_training(table))
     return model.transform(table)
 
 
 def constant_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictors that hold a single value over the preprocessed training rows, and are removed."""
-    table = leak_safe_feature_table(spark, data_dir)
+    table = stored(leak_safe_feature_table(spark, data_dir), "features")
     model = fit_preprocessing(_training(table))
     dropped = model.stages[-1]._state()["drop"]
     return spark.createDataFrame([(c,) for c in dropped], "column_name string") if dropped else \

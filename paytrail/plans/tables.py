@@ -14,8 +14,9 @@ from paytrail.operators.entities import LICENSE_COLUMNS
 from paytrail.operators.entities import shape_physicians as shape_rows
 from paytrail.plans.sql_text import clean_payments_select, text, typed_payments_select, typed_physicians_select
 from paytrail.session import shared_folder
-from paytrail.sources.csv import write_table
-from paytrail.sources.tables import PAYMENT_COLUMNS, load_companies, load_payments, load_physicians
+from paytrail.sources.csv import read_raw_csv, write_table
+from paytrail.sources.tables import (PAYMENT_COLUMNS, load_companies, load_payments, load_physicians, loaded_payments,
+                                     table_path, typed_companies, typed_physicians)
 
 
 def written(table: DataFrame, name: str, out_dir: str | None) -> DataFrame:
@@ -41,6 +42,17 @@ def ingest_companies(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return written(load_companies(spark, data_dir), "companies", out_dir)
 
 
+def load_csv_tables(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Load payments.csv, physicians.csv and companies.csv into tables under ``out_dir``; returns the payments.
+
+    Every other job then takes ``out_dir`` as its data folder. Columns are found by header name. Text may hold
+    line breaks inside quotes. Payment dates and yes/no flags stay text, as the jobs expect them.
+    """
+    for name, typed in (("payments", loaded_payments), ("physicians", typed_physicians), ("companies", typed_companies)):
+        write_table(typed(read_raw_csv(spark, f"{csv_dir}/{name}.csv", multi_line=True)), table_path(out_dir, name))
+    return spark.read.parquet(table_path(out_dir, "payments"))
+
+
 def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment row typed and cleaned; repeated rows stay repeated."""
     return clean_rows(load_payments(spark, data_dir))

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from paytrail.operators.folds import stratified_folds as assign_folds
 from paytrail.operators.metrics import accuracy, balanced_accuracy, cohen_kappa, confusion_counts
+from paytrail.operators.quantiles import cumulative_counts
 from paytrail.operators.rollup import LABEL, PHYSICIAN, is_ownership
 from paytrail.plans.payment_features import cleaned_payments
 from paytrail.plans.sql_text import clean_payments_select, typed_physicians_select
 from paytrail.sources.tables import load_physicians, read_table
+from paytrail.storage import stored
 
 PARAMS = ["mtry", "min_n", "tree_depth", "learn_rate", "loss_reduction", "sample_size"]
 
@@ -81,6 +83,25 @@ def trial_agreement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
                          balanced_accuracy().alias("balanced_accuracy"))
 
 
+def best_probability_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trial, the probability cut with the best balanced accuracy over all folds; the greatest one on ties.
+
+    The best cut is always the probability of some owner: raising a cut past rows without owners only removes
+    false alarms. So the ranks of owners among owners and among all rows are enough. Both values are missing
+    where a trial has only owners or none.
+    """
+    rows = stored(scored_predictions(spark, data_dir).select("trial_id", F.col("pred_prob_true").alias("cut"), "truth"), "scored")
+    below = cumulative_counts(rows, "cut", ["trial_id"]).select("trial_id", "cut", F.col("cum_prev").alias("rows_below"), "n")
+    owned = cumulative_counts(rows.where("truth"), "cut", ["trial_id"]).select(
+        "trial_id", "cut", F.col("cum_prev").alias("missed"), F.col("n").alias("positives"))
+    cuts = below.join(owned, ["trial_id", "cut"]).where("positives < n").selectExpr(
+        "trial_id", "cut", "positives", "n - positives AS negatives", "positives - missed AS tp", "rows_below - missed AS tn")
+    exact = F.expr("cast(tp AS decimal(19,0)) * negatives + cast(tn AS decimal(19,0)) * positives")
+    best = cuts.groupBy("trial_id").agg(F.max(F.struct(
+        exact.alias("exact"), "cut", F.expr("(tp / positives + tn / negatives) / 2").alias("balanced_accuracy"))).alias("best"))
+    return rows.select("trial_id").distinct().join(best, "trial_id", "left").select("trial_id", "best.cut", "best.balanced_accuracy")
+
+
 def search_progress(spark: SparkSession, data_dir: str, patience: int = 10) -> DataFrame:
     """The search trial by trial: mean, best so far, whether it improved, rounds without gain, stop flag."""
     trials = trial_summary(spark, data_dir).select("trial_id", "origin", "mean")
@@ -150,6 +171,16 @@ m AS (SELECT *, (tp + tn) / n_rows AS po,
 SELECT trial_id, n_rows, po AS accuracy, CASE WHEN pe <> 1 THEN (po - pe) / (1 - pe) END AS kap,
   {_BA} AS balanced_accuracy FROM m"""
 
+BEST_PROBABILITY_CUT_SQL = f"""
+WITH {_SCORED}, c AS (SELECT trial_id, pred_prob_true AS cut, count(*) FILTER (WHERE truth) AS pos,
+  count(*) FILTER (WHERE NOT truth) AS neg FROM s GROUP BY ALL),
+w AS (SELECT trial_id, cut, sum(pos) OVER (PARTITION BY trial_id ORDER BY cut DESC) AS tp,
+  sum(neg) OVER (PARTITION BY trial_id ORDER BY cut DESC) AS fp,
+  sum(pos) OVER (PARTITION BY trial_id) AS p, sum(neg) OVER (PARTITION BY trial_id) AS n FROM c),
+r AS (SELECT *, row_number() OVER (PARTITION BY trial_id ORDER BY tp * n + (n - fp) * p DESC, cut DESC) AS rk FROM w)
+SELECT trial_id, CASE WHEN p > 0 AND n > 0 THEN cut END AS cut,
+  CASE WHEN p > 0 AND n > 0 THEN (tp / p + (n - fp) / n) / 2 END AS balanced_accuracy FROM r WHERE rk = 1"""
+
 SEARCH_PROGRESS_SQL = f"""
 WITH {_SUMMARY},
 a AS (SELECT trial_id, origin, mean,

@@ -44,6 +44,8 @@ PAYMENT_TYPES = [
     ("product_category_3", "string"),
 ]
 PAYMENT_COLUMNS = [name for name, _ in PAYMENT_TYPES]
+# As loaded from a file, dates and yes/no flags are still text.
+LOADED_PAYMENT_TYPES = [(name, "string" if dtype in ("date", "boolean") else dtype) for name, dtype in PAYMENT_TYPES]
 
 PHYSICIAN_TYPES = [
     ("id", "bigint"),
@@ -111,6 +113,11 @@ def typed_payments(raw: DataFrame) -> DataFrame:
     return _typed(raw.drop(*PAYMENT_SKIPPED), PAYMENT_TYPES, special)
 
 
+def loaded_payments(raw: DataFrame) -> DataFrame:
+    """Payments with numbers and times typed and text trimmed; dates and yes/no flags stay as written."""
+    return _typed(raw.drop(*PAYMENT_SKIPPED), LOADED_PAYMENT_TYPES)
+
+
 def typed_physicians(raw: DataFrame) -> DataFrame:
     """Type the physician table by name, leaving out the personal name and address columns."""
     return _typed(raw.drop(*PHYSICIAN_SKIPPED), PHYSICIAN_TYPES)

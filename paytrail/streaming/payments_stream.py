@@ -1,136 +1,130 @@
 """Streaming ingestion of payment reports with upserts and retractions.
 
-Reports arrive in any order, some years late, and a record may be corrected by a later
-report. The current version of a record is the one with the latest ``published_at``, then
-the greatest amount, so it is always the greatest version seen under that ordering.
-
-The stream is typed row by row, then grouped by ``record_id`` in a stateful operator
-(``applyInPandasWithState``) that keeps each record's current version in the checkpointed
-state store. When a version is replaced it emits two change rows: a retraction of the old
-version (``change = -1``) and the new version (``change = +1``). A ``foreachBatch`` sink
-writes each micro-batch's changes to its own folder, overwriting that folder if the batch
-is replayed after a failure, so a restart neither loses nor double-counts a change.
-
-Downstream results are plain aggregates over the change log: the current records are the
-additions never retracted, and sums weighted by ``change`` give totals with every replaced
-version's contribution taken back. No watermark is set: a late report, however late, still
-finds its record's state.
+Reports arrive in any order, some years late, and a record may be corrected by a later report. The
+current version of a record is the one with the latest ``published_at``, then the greatest amount.
+
+Each micro-batch is merged with the current table by one grouped maximum. The table is split into parts
+by a hash of the record id, and only the parts that a batch touches are written anew, in a folder named
+for the batch. The batch also logs its changes: +1 for a new current version and -1 for the version it
+replaces, so totals over the log take back what a replaced version had added.
+
+The checkpoint keeps the stream's progress. A batch's folders appear in one step each, so a batch that
+runs again after a failure finds them and neither loses nor repeats a change. No watermark is set: a
+report, however late, still meets its record.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from paytrail.operators.clean import latest_versions
-from paytrail.session import checkpoint_dir
 from paytrail.sources.tables import PAYMENT_COLUMNS, PAYMENT_TYPES, typed_payments
+from paytrail.storage import located, write_once
 
 KEY = "record_id"
 ORDER = ["published_at", "total_amount_of_payment_usdollars"]
-VERSION_COLUMNS = [c for c in PAYMENT_COLUMNS if c != KEY]
-TYPED_SCHEMA = ", ".join(f"`{n}` {t}" for n, t in PAYMENT_TYPES)
-CHANGE_SCHEMA = TYPED_SCHEMA + ", `change` int"
-STATE_SCHEMA = ", ".join(f"`{n}` {t}" for n, t in PAYMENT_TYPES if n != KEY)
-
-# Version order: the ordering columns first, then every other column, nulls lowest.
-SORT_COLUMNS = ORDER + [c for c in VERSION_COLUMNS if c not in ORDER]
-_SORT_POS = [VERSION_COLUMNS.index(c) for c in SORT_COLUMNS]
-_OUT_COLUMNS = [KEY, *VERSION_COLUMNS, "change"]
-
+TYPES = dict(PAYMENT_TYPES)
+# The columns that order versions come first, so the greatest struct is the current version.
+VERSION = ORDER + [c for c in PAYMENT_COLUMNS if c not in (KEY, *ORDER)]
+VERSION_TYPE = "struct<" + ", ".join(f"`{c}`: {TYPES[c]}" for c in VERSION) + ">"
+TABLE_SCHEMA = f"`{KEY}` {TYPES[KEY]}, version {VERSION_TYPE}, replaced {VERSION_TYPE}, is_new boolean"
+CHANGE_SCHEMA = ", ".join(f"`{c}` {TYPES[c]}" for c in [KEY, *VERSION]) + ", `change` int, batch_id long"
 
-def _plain(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-
-def _rank(version: tuple) -> tuple:
-    return tuple((0,) if version[i] is None else (1, version[i]) for i in _SORT_POS)
-
-
-def _upsert(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per record: merge the new versions with the stored one; emit a retraction and an addition if it changed."""
-    versions = []
-    for frame in batches:
-        for row in frame[VERSION_COLUMNS].itertuples(index=False, name=None):
-            versions.append(tuple(_plain(v) for v in row))
-    previous = tuple(_plain(v) for v in state.get) if state.exists else None
-    if previous is not None:
-        versions.append(previous)
-    current = versions[0] if len(versions) == 1 else max(versions, key=_rank)
-    if previous is not None and _rank(current) == _rank(previous):
-        return
-    state.update(current)
-    rows = [(key[0], *current, 1)]
-    if previous is not None:
-        rows.insert(0, (key[0], *previous, -1))
-    yield pd.DataFrame(rows, columns=_OUT_COLUMNS)
+#: Parts of the current table; a location keeps the number it started with.
+PARTS = 64
+#: Replaced parts stay readable for so many batches.
+KEPT_BATCHES = 10
+#: Input of one micro-batch, so that a long backlog is taken in steps.
+BATCH_BYTES = 64 << 30
 
 
 def payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw payment reports under ``source`` as a stream, typed by name."""
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(source.replace("file:", "")):
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    place, files = located(spark, source)
+    if files.getFileStatus(place).isFile():
         # a single file: watch its folder for that name only
-        folder, name = os.path.split(source)
-        return typed_payments(reader.option("pathGlobFilter", name).parquet(folder))
+        return typed_payments(reader.option("pathGlobFilter", place.getName()).parquet(place.getParent().toString()))
     return typed_payments(reader.parquet(source))
 
 
-def record_changes(typed: DataFrame) -> DataFrame:
-    """The stream of version changes: +1 for a new current version, -1 for the one it replaces."""
-    return typed.groupBy(KEY).applyInPandasWithState(
-        _upsert, outputStructType=CHANGE_SCHEMA, stateStructType=STATE_SCHEMA,
-        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
+def part_of_key() -> Column:
+    return F.pmod(F.xxhash64(KEY), F.lit(PARTS)).cast("int")
 
 
-def stream_location(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one stream's checkpoint and output, under the shared checkpoint folder.
+def part_folders(spark: SparkSession, location: str) -> list[tuple[int, int, str]]:
+    """(batch, part, folder) of every part that the stream has written and not removed."""
+    pattern, files = located(spark, f"{location}/current/batch_id=*/part=*")
+    found = [f.getPath().toString() for f in files.globStatus(pattern) or []]
+    return [(*(int(name.partition("=")[2]) for name in path.split("/")[-2:]), path) for path in found]
 
-    Without a configured checkpoint folder, a single-machine (``local``) run uses a new
-    temporary folder; on a cluster the state must live on shared storage, so it is an error.
-    """
-    base = checkpoint_dir(spark)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("streaming jobs need spark.checkpoint.dir on storage every executor can reach")
-        import tempfile
-        base = tempfile.mkdtemp(prefix="paytrail-stream-")
-    return os.path.join(base.replace("file:", ""), "streams", f"{name}-{uuid.uuid4().hex}")
 
+def newest(folders: list[tuple[int, int, str]], before: int | None = None) -> dict[int, str]:
+    """The latest folder of each part, of all batches or of those before one."""
+    return {part: path for batch, part, path in sorted(folders) if before is None or batch < before}
+
+
+def read_parts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], TABLE_SCHEMA)
+
+
+def merge_versions(reports: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per record of either side: its current version, the version this replaces, and whether it is new."""
+    rows = reports.select(KEY, F.struct(*VERSION).alias("version"), F.lit(None).cast(VERSION_TYPE).alias("old")).union(
+        current.select(KEY, "version", F.col("version").alias("old")))
+    best = rows.groupBy(KEY).agg(F.max("version").alias("version"), F.max("old").alias("old"))
+    return best.select(KEY, "version", F.when(~F.col("version").eqNullSafe(F.col("old")), F.col("old")).alias("replaced"),
+                       F.col("old").isNull().alias("is_new"))
 
-def start_change_log(spark: SparkSession, source: str, location: str, max_files_per_trigger: int | None = None,
-                     available_now: bool = True):
-    """Start (or resume) the upserting stream; changes land in ``location``/changes."""
-    out = os.path.join(location, "changes")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+def changes_of(merged: DataFrame) -> DataFrame:
+    """The change rows of one batch: each new current version, and each version that was replaced."""
+    both = F.array(F.struct("version", F.lit(1).alias("change")),
+                   F.struct(F.col("replaced").alias("version"), F.lit(-1).alias("change")))
+    return (merged.where("is_new or replaced is not null").select(KEY, F.explode(both).alias("c"))
+            .where("c.version is not null").select(KEY, "c.version.*", "c.change"))
 
-    writer = (record_changes(payment_stream(spark, source, max_files_per_trigger)).writeStream
-              .outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", os.path.join(location, "checkpoint")))
+
+def start_change_log(spark: SparkSession, source: str, location: str, max_files_per_trigger: int | None = None,
+                     available_now: bool = True):
+    """Start the upserting stream, or resume it where it stopped; its table, log and progress are in ``location``."""
+    made = set()
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        folders = part_folders(session, location)
+        known = newest(folders, before=batch_id)
+        touched = [r.part for r in batch.select(part_of_key().alias("part")).distinct().collect()]  # at most PARTS
+        merged = merge_versions(batch, read_parts(session, [known[p] for p in touched if p in known]))
+        folder = f"{location}/current/batch_id={batch_id}"
+        if write_once(merged.withColumn("part", part_of_key()).hint("rebalance", "part"), folder, ["part"]):
+            made.add(batch_id)
+        write_once(changes_of(read_parts(session, [folder])), f"{location}/changes/batch_id={batch_id}")
+        oldest = batch_id - KEPT_BATCHES
+        in_use = set(newest(folders, before=oldest).values())
+        for batch_made, _, path in folders:
+            if batch_made in made and batch_made < oldest and path not in in_use:
+                place, files = located(session, path)
+                files.delete(place, True)
+
+    writer = (payment_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(upsert)
+              .option("checkpointLocation", f"{location}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def read_changes(spark: SparkSession, location: str) -> DataFrame:
-    out = os.path.join(location, "changes")
-    return spark.read.schema(CHANGE_SCHEMA + ", batch_id long").parquet(out)
+def current_records(spark: SparkSession, location: str) -> DataFrame:
+    """The current table: one typed row per record id."""
+    paths = list(newest(part_folders(spark, location)).values())
+    return read_parts(spark, paths).select(KEY, "version.*").select(*PAYMENT_COLUMNS)
 
 
-def current_records(changes: DataFrame) -> DataFrame:
-    """Current versions: among a record's additions, the greatest (every later one replaced the earlier)."""
-    added = changes.where(F.col("change") == 1).select(*PAYMENT_COLUMNS)
-    return latest_versions(added)
+def read_changes(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.schema(CHANGE_SCHEMA).parquet(f"{location}/changes")
 
 
 def physician_totals(changes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from paytrail.plans.tables import INGEST_PAYMENTS_SQL
 from paytrail.streaming import jobs
 from paytrail.streaming import payments_stream as ps
-from tests.conftest import assert_same_rows, data_root, duck_for
+from tests.conftest import assert_same_rows, data_root, duck_for, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -19,40 +19,61 @@ def streamed(spark, tmp_path_factory):
     n = table.num_rows
     order = sorted(range(n), key=lambda i: (i * 7919) % n)
     chunks = [table.take(order[k::4]) for k in range(4)]
-    incoming = tmp_path_factory.mktemp("incoming")
+    incoming = tmp_path_factory.mktemp("incoming") / "payments.parquet"
+    incoming.mkdir()
     location = str(tmp_path_factory.mktemp("stream") / "state")
-    for k in (2, 0):
-        pq.write_table(chunks[k], os.path.join(incoming, f"part-{k}.parquet"))
-    first = ps.start_change_log(spark, str(incoming), location, max_files_per_trigger=1)
-    first.awaitTermination()
-    for k in (3, 1):
-        pq.write_table(chunks[k], os.path.join(incoming, f"part-{k}.parquet"))
-    again = ps.start_change_log(spark, str(incoming), location, max_files_per_trigger=1)
-    again.awaitTermination()
-    return ps.read_changes(spark, location), duck_for(source_dir)
+    for files in ((2, 0), (3, 1)):
+        for k in files:
+            pq.write_table(chunks[k], os.path.join(incoming, f"part-{k}.parquet"))
+        ps.start_change_log(spark, str(incoming), location, max_files_per_trigger=1).awaitTermination()
+    return location, str(incoming.parent), duck_for(source_dir)
 
 
-def test_current_records_match_batch_ingest(streamed):
-    changes, duck = streamed
-    assert_same_rows(ps.current_records(changes), duck, INGEST_PAYMENTS_SQL)
+def test_current_records_match_batch_ingest(spark, streamed):
+    location, _, duck = streamed
+    assert_same_rows(ps.current_records(spark, location), duck, INGEST_PAYMENTS_SQL)
 
 
-def test_physician_totals_match_current_versions(streamed):
-    changes, duck = streamed
-    assert_same_rows(ps.physician_totals(changes), duck, jobs.STREAM_PHYSICIAN_ROLLUP_SQL)
+def test_physician_totals_match_current_versions(spark, streamed):
+    location, _, duck = streamed
+    assert_same_rows(ps.physician_totals(ps.read_changes(spark, location)), duck, jobs.STREAM_PHYSICIAN_ROLLUP_SQL)
 
 
-def test_flagged_companies_match_current_versions(streamed):
-    changes, duck = streamed
-    assert_same_rows(ps.flagged_company_counts(changes), duck, jobs.STREAM_FLAGGED_COMPANIES_SQL)
+def test_flagged_companies_match_current_versions(spark, streamed):
+    location, _, duck = streamed
+    assert_same_rows(ps.flagged_company_counts(ps.read_changes(spark, location)), duck, jobs.STREAM_FLAGGED_COMPANIES_SQL)
 
 
-def test_every_retraction_follows_an_addition(streamed):
-    changes, _ = streamed
-    per_record = changes.groupBy("record_id").sum("change").collect()
+def test_every_retraction_follows_an_addition(spark, streamed):
+    per_record = ps.read_changes(spark, streamed[0]).groupBy("record_id").sum("change").collect()
     assert all(r["sum(change)"] == 1 for r in per_record)
 
 
+def test_a_job_resumes_at_a_given_location(spark, streamed):
+    """Nothing new has arrived, so the resumed job adds no batch and returns the same table."""
+    location, data_dir, duck = streamed
+    before = ps.part_folders(spark, location)
+    assert_same_rows(jobs.stream_clean_payments(spark, data_dir, location), duck, INGEST_PAYMENTS_SQL)
+    assert sorted(ps.part_folders(spark, location)) == sorted(before)
+
+
+def test_a_correction_takes_back_the_old_version(spark):
+    """Made-up versions of two records: a late old report changes nothing, a newer one replaces the stored one."""
+    def version(record, day, amount):
+        return (record, f"2020-01-{day:02} 00:00:00", float(amount))
+
+    def reports(rows):
+        typed = spark.createDataFrame(rows, "record_id long, day string, amount double").selectExpr(
+            "record_id", "timestamp(day) published_at", "amount total_amount_of_payment_usdollars")
+        missing = [f"cast(null as {ps.TYPES[c]}) {c}" for c in ps.VERSION if c not in typed.columns]
+        return typed.selectExpr("*", *missing)
+
+    stored = ps.merge_versions(reports([version(1, 5, 10), version(2, 5, 20)]), ps.read_parts(spark, []))
+    merged = ps.merge_versions(reports([version(1, 3, 99), version(2, 9, 7)]), stored.select("record_id", "version"))
+    changes = ps.changes_of(merged).select("record_id", "total_amount_of_payment_usdollars", "change")
+    assert rows_of(changes.collect()) == rows_of([(2, 20.0, -1), (2, 7.0, 1)])
+
+
 def test_stream_jobs_match_sql_on_odd_rows(spark):
     """Repeated rows and keys, nulls and corrections in the odd tables, streamed in one pass."""
     odd = os.path.join(data_root(), "odd")
