@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from paytrail.llm.anchors import LAST_ID
-from paytrail.llm.storage import new_folder, stored
+from paytrail.storage import new_folder, stored
 from paytrail.llm.wordpieces import WordEncoder, tokenizer_file
 
 ORC_OPTIONS = {
