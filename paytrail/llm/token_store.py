@@ -32,8 +32,8 @@ ORC_OPTIONS = {
 }
 #: Bytes of text encoded at once.
 BATCH_BYTES = 2 << 20
-#: Words that are a run of Latin letters with nothing but sentence marks after it.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+#: Words that are a run of Latin letters with nothing but marks and symbols after it; an apostrophe may open a word's ending.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 @functools.lru_cache(maxsize=1)

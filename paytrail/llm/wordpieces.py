@@ -9,13 +9,14 @@ from itertools import chain
 
 import numpy as np
 
-from paytrail.llm.anchors import RangeHash, word_bounds
+from paytrail.llm.anchors import RangeHash
 
 #: Words remembered by one task; when the memory is full, only those of the present texts stay.
 REMEMBERED = 1_000_000
 #: Words looked up at once.
 STEP = 1 << 18
-_MARK, _PLAIN = (np.isin(np.arange(256), list(letters)) for letters in (b".,;:!?", string.ascii_letters.encode() + string.digits.encode()))
+_SPACE, _MARK, _PLAIN = (np.isin(np.arange(256), list(letters)) for letters in (
+    b" \t\n\v\f\r", b".,;:!?", string.ascii_letters.encode() + string.digits.encode()))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -39,9 +40,12 @@ class WordEncoder:
 
     def __call__(self, texts: Iterable[bytes]) -> list[np.ndarray]:
         """The ids of each text."""
-        words = [t.split() for t in texts]
-        data, starts, stops = word_bounds(b" ".join(chain.from_iterable(words)))
-        firsts = np.cumsum([0, *map(len, words)])
+        texts = list(texts)
+        data = np.frombuffer(b" ".join(texts), np.uint8)
+        gap = np.concatenate([[True], _SPACE[data], [True]])
+        edges = np.flatnonzero(gap[1:] != gap[:-1])
+        starts, stops = edges[::2], edges[1::2]
+        firsts = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))
         if self.marks_apart:
             marked = np.flatnonzero((stops - starts > 1) & _MARK[data[stops - 1]] & _PLAIN[data[stops - 2]])
             starts, stops = np.insert(starts, marked + 1, stops[marked] - 1), np.insert(stops, marked, stops[marked] - 1)
