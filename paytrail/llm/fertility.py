@@ -21,12 +21,55 @@ from paytrail.llm.anchors import RangeHash, covered, split_words
 from paytrail.llm.wordpieces import WordEncoder, tokenizer_file
 
 #: For each script: least and most characters per token, most byte-fallback share, and least token entropy.
-#: Entropy is a share of what the number of tokens allows, up to nine bits; prose stays above 0.7, while
-#: tables, symbol noise and boilerplate repeat a few tokens and fall below.
+#: Entropy is a share of what the number of tokens allows, up to nine bits; tables, symbol noise and boilerplate
+#: repeat a few tokens and fall below. The vocabulary has words of Latin and Cyrillic letters, but spells most other
+#: scripts letter by letter or byte by byte, so their clean prose has far less entropy. Those floors lie about a tenth
+#: under the lowest value of clean texts of 60 and 400 words. "rare" stands for scripts that the vocabulary lacks, and
+#: "other" for texts with few letters of any one script.
 BANDS = {
     "latin": (1.2, 8.0, 0.05, 0.69),
+    "greek": (0.3, 8.0, 0.50, 0.44),
+    "cyrillic": (0.3, 8.0, 0.50, 0.55),
+    "armenian": (0.3, 8.0, 0.50, 0.46),
+    "hebrew": (0.3, 8.0, 0.50, 0.44),
+    "arabic": (0.3, 8.0, 0.50, 0.44),
+    "devanagari": (0.3, 8.0, 0.50, 0.47),
+    "bengali": (0.3, 8.0, 0.50, 0.46),
+    "gurmukhi": (0.28, 8.0, 0.95, 0.36),
+    "gujarati": (0.3, 8.0, 0.90, 0.37),
+    "odia": (0.25, 8.0, 1.00, 0.33),
+    "tamil": (0.3, 8.0, 0.50, 0.44),
+    "telugu": (0.3, 8.0, 0.80, 0.42),
+    "kannada": (0.3, 8.0, 0.60, 0.45),
+    "malayalam": (0.3, 8.0, 0.90, 0.37),
+    "sinhala": (0.3, 8.0, 0.80, 0.41),
+    "thai": (0.3, 8.0, 0.50, 0.52),
+    "tibetan": (0.3, 8.0, 0.60, 0.44),
+    "burmese": (0.3, 8.0, 0.70, 0.44),
+    "georgian": (0.3, 8.0, 0.50, 0.42),
+    "khmer": (0.3, 8.0, 0.50, 0.50),
+    "hangul": (0.3, 8.0, 0.50, 0.60),
+    "kana": (0.3, 8.0, 0.50, 0.60),
+    "han": (0.3, 8.0, 0.50, 0.60),
+    "rare": (0.22, 8.0, 1.00, 0.33),
     "other": (0.3, 8.0, 0.50, 0.60),
 }
+#: The first code point of each stretch of letters; "other" has Latin letters, marks and symbols.
+_STRETCHES = [
+    (0x0, "other"), (0x370, "greek"), (0x400, "cyrillic"), (0x530, "armenian"), (0x590, "hebrew"), (0x600, "arabic"),
+    (0x700, "rare"), (0x750, "arabic"), (0x780, "rare"), (0x8A0, "arabic"), (0x900, "devanagari"), (0x980, "bengali"),
+    (0xA00, "gurmukhi"), (0xA80, "gujarati"), (0xB00, "odia"), (0xB80, "tamil"), (0xC00, "telugu"), (0xC80, "kannada"),
+    (0xD00, "malayalam"), (0xD80, "sinhala"), (0xE00, "thai"), (0xE80, "rare"), (0xF00, "tibetan"), (0x1000, "burmese"),
+    (0x10A0, "georgian"), (0x1100, "hangul"), (0x1200, "rare"), (0x1780, "khmer"), (0x1800, "rare"), (0x1D00, "other"),
+    (0x1F00, "greek"), (0x2000, "other"), (0x2D00, "georgian"), (0x2D30, "rare"), (0x2DE0, "other"), (0x3040, "kana"),
+    (0x3100, "han"), (0x3130, "hangul"), (0x3190, "other"), (0x3400, "han"), (0xA000, "rare"), (0xA640, "cyrillic"),
+    (0xA6A0, "rare"), (0xA700, "other"), (0xA800, "rare"), (0xAC00, "hangul"), (0xD800, "other"), (0xF900, "han"),
+    (0xFB00, "other"), (0xFB1D, "hebrew"), (0xFB50, "arabic"), (0xFE00, "other"), (0xFE70, "arabic"), (0xFEFF, "other"),
+    (0x10800, "rare"), (0x1D000, "other"), (0x1E900, "rare"), (0x1EC70, "other"), (0x20000, "han"), (0x32000, "other"),
+]
+_FIRST_POINTS = np.array([first for first, _ in _STRETCHES])
+_SCRIPTS = list(BANDS)
+_SCRIPT_AT = np.array([_SCRIPTS.index(script) for _, script in _STRETCHES])
 FULL_ENTROPY = 9.0
 BATCH_BYTES = 4 << 20
 _SYMBOLS = b"#*$%&|<>"
@@ -51,6 +94,17 @@ def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
     return n, chars, symbols, sum(lines.values()) - len(lines), repeats
 
 
+def script_of(text: bytes, chars: int) -> str:
+    """The script of a text with ``chars`` characters in words: Latin from half of them on, else the one with most letters."""
+    if 2 * len(_LATIN.findall(text)) >= chars:
+        return "latin"
+    points = np.frombuffer(text.decode(errors="ignore").encode("utf-32-le"), "<u4")
+    letters = np.bincount(_SCRIPT_AT[np.searchsorted(_FIRST_POINTS, points, "right") - 1], minlength=len(_SCRIPTS))
+    letters[_SCRIPTS.index("other")] = 0
+    most = int(letters.argmax())
+    return _SCRIPTS[most] if 4 * letters[most] >= chars else "other"
+
+
 def token_measures(ids: np.ndarray, chars: int) -> tuple[int, float, float, float]:
     """Tokens, characters per token, share of byte-fallback tokens, and entropy relative to what their number allows."""
     if not len(ids):
@@ -71,8 +125,7 @@ def measures(model: bytes) -> Callable[[Column], Column]:
             for _, part in batch.groupby(batch.str.len().cumsum() // BATCH_BYTES):
                 for text, ids in zip(part, encoder(part)):
                     counts = text_counts(text)
-                    rows.append((*counts, *token_measures(ids, counts[1]),
-                                 "latin" if 2 * len(_LATIN.findall(text)) >= counts[1] else "other"))
+                    rows.append((*counts, *token_measures(ids, counts[1]), script_of(text, counts[1])))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in MEASURES.split(", ")])
 
     return F.pandas_udf(run, MEASURES, F.PandasUDFType.SCALAR_ITER)

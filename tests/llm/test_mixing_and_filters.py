@@ -55,6 +55,29 @@ def test_bands_reject_symbol_noise(spark):
     assert {r.doc_id: r.kept for r in fertility.judge(docs).collect()} == {1: True, 2: False, 3: False}
 
 
+def test_clean_text_of_letter_spelled_scripts_is_kept(spark):
+    texts = {
+        "arabic": "يولد جميع الناس أحرارا متساوين في الكرامة والحقوق. وقد وهبوا عقلا وضميرا وعليهم أن يعامل بعضهم بعضا بروح الإخاء. "
+                  "لكل إنسان حق التمتع بكافة الحقوق والحريات الواردة في هذا الإعلان، دون أي تمييز، كالتمييز بسبب العنصر أو اللون أو الجنس "
+                  "أو اللغة أو الدين أو الرأي السياسي أو أي رأي آخر، أو الأصل الوطني أو الاجتماعي أو الثروة أو الميلاد أو أي وضع آخر.",
+        "greek": "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα. Είναι προικισμένοι με λογική και "
+                 "συνείδηση, και οφείλουν να συμπεριφέρονται μεταξύ τους με πνεύμα αδελφοσύνης. Κάθε άνθρωπος δικαιούται να επικαλείται όλα "
+                 "τα δικαιώματα και όλες τις ελευθερίες που προκηρύσσει η παρούσα Διακήρυξη, χωρίς καμία απολύτως διάκριση, ειδικότερα ως "
+                 "προς τη φυλή, το χρώμα, το φύλο, τη γλώσσα, τις θρησκείες, τις πολιτικές ή οποιεσδήποτε άλλες πεποιθήσεις.",
+        "hebrew": "כל בני האדם נולדו בני חורין ושווים בערכם ובזכויותיהם. כולם חוננו בתבונה ובמצפון, לפיכך חובה עליהם לנהוג איש ברעהו ברוח "
+                  "של אחווה. כל אדם זכאי לזכויות ולחרויות שנקבעו בהכרזה זו ללא הפליה כלשהי מטעמי גזע, צבע, מין, לשון, דת, דעה פוליטית או "
+                  "דעה בבעיות אחרות, בגלל מוצא לאומי או חברתי, קניין, לידה או מעמד אחר. כל אדם יש לו הזכות לחיים, לחרות ולבטחון אישי.",
+        "devanagari": "सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात स्वतन्त्रता और समानता प्राप्त है। उन्हें बुद्धि और अन्तरात्मा की देन प्राप्त है "
+                      "और परस्पर उन्हें भाईचारे के भाव से बर्ताव करना चाहिए। सभी को इस घोषणा में सन्निहित सभी अधिकारों और आज़ादियों को प्राप्त करने का "
+                      "हक़ है और इस मामले में जाति, वर्ण, लिंग, भाषा, धर्म, राजनीति या अन्य विचार प्रणाली के कारण भेदभाव का विचार न किया जाएगा।",
+    }
+    noise = " ".join("αβ"[i % 2] * (1 + i * i % 7) + "γδ"[i % 3 % 2] * (i % 5) for i in range(200))
+    docs = spark.createDataFrame([*texts.items(), ("noise", noise)], "doc_id string, text string")
+    got = {r.doc_id: (r.script, r.base_failed, r.kept) for r in fertility.judge(docs).collect()}
+    assert got.pop("noise")[::2] == ("greek", False)
+    assert got == {script: (script, False, True) for script in texts}
+
+
 def test_rules_and_spread_decide_pages(spark):
     link = lambda *hosts: " ".join(f'<a HREF="https://{h}/x">' for h in hosts)
     pages = spark.createDataFrame([
