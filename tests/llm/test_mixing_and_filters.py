@@ -3,6 +3,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from paytrail.llm import curriculum, fertility, host_rank
 
 
@@ -92,3 +94,22 @@ def test_rules_and_spread_decide_pages(spark):
                    6: ("", "", None, "allow"), 7: ("a.example.org", "/es/1", "example.org/es/", "block"),
                    8: ("lonely.net", "/", None, "allow"), 9: ("a.example.org", "", None, got[9][3])}
     assert host_rank.judge_pages(pages.where("false"), rules).count() == 0
+
+
+def test_verdicts_do_not_depend_on_the_size_of_the_crawl(spark):
+    link = lambda host: f'<a href="https://{host}/x">'
+    schema = "page_id long, url string, html string"
+    small = spark.createDataFrame([
+        (1, "https://shop.com/de/1", None), (2, "https://shop.com/about", None), (3, "https://near.net/", link("shop.com")),
+        (4, "https://next.net/", link("near.net")), (5, "https://far.net/", link("next.net")), (6, "https://end.net/", link("far.net")),
+        (7, "https://mixed.com/de/1", None), (8, "https://mixed.com/fr/1", None), (9, "https://mixed.com/fr/2", None),
+        (10, "https://mixed.com/about", None), (11, "https://even.com/fr/1", None), (12, "https://even.com/de/1", None),
+        (13, "https://even.com/about", None)], schema)
+    more = lambda language, n: spark.range(100, 100 + n).select(
+        F.col("id").alias("page_id"), F.format_string(f"https://big%d.com/{language}/%d", F.col("id") % 7, "id").alias("url"), F.lit(None).cast("string").alias("html"))
+    rules = [("com/de/", "block"), ("com/fr/", "allow")]
+    judged = lambda pages: {r.page_id: r.verdict for r in host_rank.judge_pages(pages, rules).where("page_id < 100").collect()}
+    got = judged(small)
+    assert {k for k, v in got.items() if v == "block"} == {1, 2, 3, 4, 5, 6, 7, 12}
+    assert judged(small.unionByName(more("de", 400_000))) == got
+    assert judged(small.unionByName(more("fr", 1_000))) == got
