@@ -33,8 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and return their index."""
-    return token_store.store_tokens(docs, END_OF_TEXT)
+    """Write the token files in the stored order of ``docs``, which is that of training, and return their index."""
+    return token_store.store_tokens(docs, END_OF_TEXT, order=token_store.stored_order())
 
 
 STAGES = [

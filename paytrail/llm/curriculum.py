@@ -95,5 +95,5 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     chosen = (plan_mix(rows, id_col="_row", text_col=text_col, **options).groupBy("doc_id")
               .agg(F.max(readings).alias("readings"), F.max("positions").alias("positions"))
               .select(F.col("doc_id").alias("_row"), F.explode(F.slice("positions", F.lit(1), F.col("readings"))).alias("_position")))
-    return (rows.join(stored(chosen, "readings"), "_row").repartitionByRange("_position").sortWithinPartitions("_position")
+    return (rows.join(stored(chosen, "readings"), "_row").repartitionByRange("_position").sortWithinPartitions("_position", "_row")
             .drop("_row", "_position"))

@@ -1,7 +1,7 @@
 """Token ids in ORC files: integer run-length encoding, row indexes, and Bloom filters on document ids.
 
-Files hold ascending ranges of doc_id. A reader takes stripes in parallel, and skips those whose
-statistics or Bloom filter rule out the documents it wants.
+Files hold ascending ranges of doc_id, or of another order such as that of training. A reader takes stripes
+in parallel, and skips those whose statistics or Bloom filter rule out the documents it wants.
 """
 
 from __future__ import annotations
@@ -10,11 +10,11 @@ import functools
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -61,8 +61,14 @@ def word_encoder(tokenizer: bytes) -> WordEncoder:
     return WordEncoder(encode, marks_apart=True)
 
 
-def encode_texts(docs: DataFrame, tokenizer: bytes, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and ids (each text's token ids and ``end_id``), sorted by doc_id within ascending partitions."""
+def stored_order() -> list[Column]:
+    """The order in which the rows of a stored Parquet table were written, for a table just read."""
+    return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+
+
+def encode_texts(docs: DataFrame, tokenizer: bytes, end_id: int, order: Sequence[Column] = (), id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
+    """doc_id and ids (each text's token ids and ``end_id``), sorted by ``order`` or else doc_id within ascending partitions."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(tokenizer)
@@ -71,48 +77,55 @@ def encode_texts(docs: DataFrame, tokenizer: bytes, end_id: int, id_col: str = "
             for _, part in batch.groupby(sizes // BATCH_BYTES):
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": [np.append(ids, np.int32(end_id)) for ids in encoder(part["text"].map(bytes.lower))]})
 
+    keys = [f"key_{i}" for i in range(len(order))]
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("doc_id"),
-                       F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    return (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+                       F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), *(c.alias(k) for c, k in zip(order, keys)))
+    keys = keys or ["doc_id"]
+    return (rows.repartitionByRange(*keys).sortWithinPartitions(*keys, "text").select("doc_id", "text")
             .mapInPandas(encode, "doc_id long, ids array<int>"))
 
 
-def write_tokens(docs: DataFrame, path: str, end_id: int, tokenizer_name: str = "word_bpe_49k.json",
+def write_tokens(docs: DataFrame, path: str, end_id: int, order: Sequence[Column] = (), tokenizer_name: str = "word_bpe_49k.json",
                  tokenizer_dir: str | None = None) -> None:
-    """Write the token files of all documents. A missing text counts as empty; a missing id comes last.
+    """Write the token files of all documents. A missing text counts as empty; in order of doc_id, a missing id comes last.
 
     The tokenizer must lower-case texts and treat runs of letters on their own, as word-level BPE does.
     """
-    encode_texts(docs, tokenizer_file(tokenizer_name, tokenizer_dir), end_id).write.options(**ORC_OPTIONS).orc(path)
+    encode_texts(docs, tokenizer_file(tokenizer_name, tokenizer_dir), end_id, order).write.options(**ORC_OPTIONS).orc(path)
 
 
-def token_index(frame: DataFrame) -> DataFrame:
+def token_index(frame: DataFrame, inside: Sequence[str] = ("doc_id", "n_tokens", "ids_crc32")) -> DataFrame:
     """Per document of the token files: doc_id, start (tokens of all documents before it), n_tokens, ids_crc32.
 
     Only counts and checksums leave the files. The running total is taken inside each file, and one total
-    per file is carried over.
+    per file is carried over. ``inside`` orders the documents of a file; "block" and "row" are their places in it.
     """
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["file", "doc_id"]].assign(
+            yield batch[["file", "block", "row", "doc_id"]].assign(
                 n_tokens=batch["ids"].str.len(),
                 ids_crc32=[zlib.crc32(np.ascontiguousarray(ids, "<u4").tobytes()) for ids in batch["ids"]])
 
-    rows = stored(frame.select("doc_id", "ids", F.col("_metadata.file_name").alias("file"))
-                  .mapInPandas(measure, "file string, doc_id long, n_tokens long, ids_crc32 long"), "token-index")
+    rows = stored(frame.select("doc_id", "ids", F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                               F.monotonically_increasing_id().alias("row"))
+                  .mapInPandas(measure, "file string, block long, row long, doc_id long, n_tokens long, ids_crc32 long"), "token-index")
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))
-    inside = Window.partitionBy("file").orderBy("doc_id", "n_tokens", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
-    return (rows.withColumn("inside", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))).join(offsets, "file")
+    earlier = Window.partitionBy("file").orderBy(*inside).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("inside", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))).join(offsets, "file")
             .select(F.when(F.col("doc_id") != LAST_ID, F.col("doc_id")).alias("doc_id"),
                     (F.col("offset") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32"))
 
 
-def store_tokens(docs: DataFrame, end_id: int, path: str | None = None, **tokenizer: str) -> DataFrame:
-    """Write the token files to ``path``, by default a new folder in shared storage, and index what was written."""
+def store_tokens(docs: DataFrame, end_id: int, path: str | None = None, order: Sequence[Column] = (), **tokenizer: str) -> DataFrame:
+    """Write the token files to ``path``, by default a new folder in shared storage, and index what was written.
+
+    Documents are sorted by ``order``, by default by doc_id.
+    """
     spark = docs.sparkSession
     path = path or new_folder(spark, "tokens")
-    write_tokens(docs, path, end_id, **tokenizer)
-    return token_index(spark.read.schema("doc_id long, ids array<int>").orc(path))
+    write_tokens(docs, path, end_id, order, **tokenizer)
+    files = spark.read.schema("doc_id long, ids array<int>").orc(path)
+    return token_index(files, ("block", "row")) if order else token_index(files)

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import corpus_pipeline
 import pytest
-from paytrail.llm import simhash
+from paytrail.llm import simhash, token_store
 
 
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
@@ -22,6 +22,16 @@ def test_stages_hand_documents_on(spark, request, folder):
     assert docs.columns[:3] == ["doc_id", "start", "n_tokens"]
 
 
+def test_token_files_keep_the_training_order(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").limit(600)
+    mixed = corpus_pipeline.stored(corpus_pipeline.mix_sources(spark, docs, sf_dir), "mixed")
+    wanted = [r.doc_id for r in mixed.orderBy(*token_store.stored_order()).collect()]
+    index = corpus_pipeline.write_tokens(spark, mixed, sf_dir).orderBy("start").collect()
+    assert [r.doc_id for r in index] == wanted != sorted(wanted)
+    assert all(a.start + a.n_tokens == b.start for a, b in zip(index, index[1:]))
+    assert len(set(wanted)) < len(wanted) and all(a != b for a, b in zip(wanted, wanted[1:]))
+
+
 def test_repeated_and_unnamed_rows_leave_one(spark):
     text = " ".join(f"word{i}" for i in range(80))
     docs = spark.createDataFrame([(5, text, "x"), (5, text, "x"), (9, text + " more", "y"), (None, text, "z"), (None, "other", "z")],
