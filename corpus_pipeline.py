@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paytrail.llm import contamination, curriculum, fertility, simhash, token_store
-from paytrail.llm.jobs import END_OF_TEXT, table
+from paytrail.llm.jobs import END_OF_TEXT, SOURCE_SCHEDULES, SOURCE_WEIGHTS, table
 from paytrail.storage import stored
 
 
@@ -29,7 +29,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source reaches its weight, in training order."""
-    return curriculum.mix_documents(docs)
+    return curriculum.mix_documents(docs, weights=SOURCE_WEIGHTS, schedules=SOURCE_SCHEDULES)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,13 +34,13 @@ def fill_targets(sizes: Sequence[int], weights: Sequence[float], most_repeats: f
 
 
 def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats: float = 3.0,
-             schedules: Mapping[str, Sequence[float]] | None = None, id_col: str = "doc_id", text_col: str = "text",
+             schedules: Mapping[str, Sequence[float]] | Sequence[Sequence[float]] = (), id_col: str = "doc_id", text_col: str = "text",
              source_col: str = "source") -> DataFrame:
     """doc_id, source, size, source_size, target, taken and positions of every document.
 
     Sources take the given weights in turn, by name in code-point order with a missing name last. The mix is
-    as long as the input. ``schedules`` gives a source's relative weight in equal phases of training; others
-    stay constant. A source's documents are taken in shuffled order until its target is reached, again from
+    as long as the input. ``schedules`` gives a source's relative weight in equal phases of training, by name or
+    in turn like the weights; others stay constant. Its total stays the same. A source's documents are taken in shuffled order until its target is reached, again from
     the start if needed, and the last one in part. ``positions`` (0 to 1) has one entry for each reading.
     Missing texts have no words; they are taken with zero words. Equal input gives equal output.
     """
@@ -71,7 +71,9 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats
               .join(named.alias("n"), F.col("d.source").eqNullSafe(F.col("n.source"))))
     placed = placed.select("d.doc_id", "d.source", "d.size", "n.source_size", "n.target", (F.col("offset") + F.col("before")).alias("before"))
 
-    curves = {name: np.cumsum([0.0, *phases]) / sum(phases) for name, phases in (schedules or {}).items()}
+    if schedules and not isinstance(schedules, Mapping):
+        schedules = {r.source: schedules[i % len(schedules)] for i, r in enumerate(sources)}
+    curves = {name: np.cumsum([0.0, *phases]) / sum(phases) for name, phases in dict(schedules).items()}
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

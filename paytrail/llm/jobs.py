@@ -9,6 +9,10 @@ from paytrail.llm import (contamination, curriculum, fertility, host_rank, latti
                          toxicity)
 
 END_OF_TEXT = 2
+#: Source weights, and each one's share in three phases of training: the light sources come early, the heavy ones late.
+#: Together the three read the same number of words in every phase.
+SOURCE_WEIGHTS = (1, 2, 3)
+SOURCE_SCHEDULES = ((8, 5, 2), (5, 5, 5), (4, 5, 6))
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
 
 
@@ -35,7 +39,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix with source weights 1, 2, 3 takes, and when training reads them."""
-    return curriculum.plan_mix(table(spark, data_dir, "documents"), weights=(1, 2, 3), most_repeats=3.0)
+    return curriculum.plan_mix(table(spark, data_dir, "documents"), weights=SOURCE_WEIGHTS, most_repeats=3.0, schedules=SOURCE_SCHEDULES)
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:

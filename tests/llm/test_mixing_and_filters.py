@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from paytrail.llm import curriculum, fertility, host_rank
+from paytrail.llm import curriculum, fertility, host_rank, jobs
 
 
 def test_mix_reaches_its_targets(spark, odd_docs):
@@ -29,6 +29,19 @@ def test_mix_reaches_its_targets(spark, odd_docs):
     assert curriculum.plan_mix(odd_docs.where("false")).count() == 0
 
 
+def test_planned_mix_changes_over_training(spark, sf_dir, odd_docs):
+    plan = jobs.plan_source_mix(spark, sf_dir).collect()
+    early, late, taken = Counter(), Counter(), Counter()
+    for r in plan:
+        early[r.source] += sum(p < 1 / 3 for p in r.positions)
+        late[r.source] += sum(p >= 2 / 3 for p in r.positions)
+        taken[r.source] += r.taken
+    names = sorted(taken)
+    assert all(early[s] > 2 * late[s] for s in names[::3]) and all(late[s] > early[s] for s in names[2::3])
+    assert all(abs(taken[r.source] - r.target) <= 1 for r in plan)
+    assert all(p >= 0.5 for r in curriculum.plan_mix(odd_docs, schedules=[[0, 1]]).collect() for p in r.positions)
+
+
 def test_excess_over_the_cap_is_shared_again():
     assert curriculum.fill_targets([10, 100, 100], [1, 1, 1], 3) == [30, 90, 90]
     assert curriculum.fill_targets([0, 5], [3, 1], 3) == [0, 5]
