@@ -99,7 +99,7 @@ def longest(matches: pd.DataFrame) -> pd.DataFrame:
 
 
 def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[tuple[list[str], list[bytes]]]:
-    """The benchmark's items with a word, in blocks of bounded size; only one block is on the driver at a time."""
+    """The benchmark's items with a word, in blocks of bounded size."""
     items, texts, held = [], [], 0
     for item, text in benchmark.select(F.col(item_col).cast("string"), F.col(text_col).cast("binary")).toLocalIterator():
         words = plain_words(text)
@@ -126,8 +126,7 @@ def mark_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int =
     """
     spark = docs.sparkSession
     frame = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    blocks = [spark.sparkContext.broadcast(block) for block in benchmark_blocks(benchmark, item_col, item_text_col)]
-    blocks = blocks or [spark.sparkContext.broadcast(([], []))]
+    blocks = benchmark_blocks(benchmark, item_col, item_text_col)
 
     def search(block, first: bool, last: bool):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,8 +157,15 @@ def mark_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int =
                     best[text] = length, place
         return out.assign(start=start, size=size, items=found, longest_match=best[:, 0], longest_start=best[:, 1])
 
-    for i, block in enumerate(blocks):
-        frame = frame.mapInPandas(search(block, i == 0, i == len(blocks) - 1), STATE)
+    block, first = next(blocks, ([], [])), True
+    while block:
+        following = next(blocks, None)
+        sent = spark.sparkContext.broadcast(block)
+        frame = frame.mapInPandas(search(sent, first, following is None), STATE)
+        if following:  # tasks hold one block at a time
+            frame = stored(frame, "benchmark-matches")
+            sent.destroy()
+        block, first = following, False
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

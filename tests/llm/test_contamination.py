@@ -46,3 +46,10 @@ def test_empty_tables(spark, odd_docs):
     assert {r.n_hit for r in contamination.mark_benchmark_overlap(odd_docs, benchmark).collect()} == {0}
     assert contamination.mark_benchmark_overlap(odd_docs.where("false"), benchmark).count() == 0
     assert contamination.remove_contaminated(odd_docs, benchmark).count() == odd_docs.count()
+
+
+def test_tasks_hold_one_block_of_the_benchmark(spark, odd_docs, monkeypatch):
+    benchmark = spark.createDataFrame([(i, f"the of no {i}") for i in range(4)], "item_id long, text string")
+    monkeypatch.setattr(contamination, "BENCHMARK_BYTES", 1)
+    plan = contamination.mark_benchmark_overlap(odd_docs, benchmark)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInPandas") == 2  # the search in the last block, and the count of hit words
