@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytrail.llm import (contamination, curriculum, fertility, host_rank, lattice, lz_dedup, run_index, simhash, token_store,
-                         toxicity)
+from paytrail.llm import (contamination, curriculum, fertility, host_rank, lattice, lz_dedup, phrases, run_index, simhash,
+                         token_store, toxicity)
 
 END_OF_TEXT = 2
 #: Source weights, and each one's share in three phases of training: the light sources come early, the heavy ones late.
@@ -74,3 +74,8 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents to ORC token files, and index the files."""
     return token_store.store_tokens(table(spark, data_dir, "documents"), END_OF_TEXT)
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, data_dir, "documents"), longest=3, least=10, covered_percent=50, top=2000)
