@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -90,7 +91,7 @@ def parts(text: bytes) -> Iterator[bytes]:
 def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[Runs, pd.DataFrame]]:
     """Runs over blocks of texts, each with the rows of ``batches`` that its owners number."""
     for batch in batches:
-        seeds = {lang: language_seed(lang) for lang in batch["lang"].unique()}
+        seeds = {lang: language_seed(lang) for lang in set(batch["lang"])}
         texts, rows, size = [], [], 0
         for i, (text, lang) in enumerate(zip(batch["text"], batch["lang"])):
             for part in parts(text):
@@ -230,9 +231,8 @@ def count_exactly(texts: DataFrame, shared: DataFrame, longest: int, least: int)
                 first, start, stop = block.bounds(size)
                 prints = block.fingerprints(size)
                 at = np.flatnonzero(passes(wanted, prints))
-                found = pd.DataFrame({"fingerprint": prints[at], "lang": langs[block.owner[first[at]]],
-                                      "phrase": cut_out(joined, start[at], stop[at])})
-                yield plain(found.groupby(["fingerprint", "lang", "phrase"], as_index=False).size().rename(columns={"size": "n"}))
+                found = Counter(zip(prints[at].tolist(), langs[block.owner[first[at]]], cut_out(joined, start[at], stop[at])))
+                yield plain(pd.DataFrame([(*key, n) for key, n in found.items()], columns=["fingerprint", "lang", "phrase", "n"]))
 
     counted = texts.mapInPandas(count, "fingerprint long, lang string, phrase string, n long")
     return (counted.join(shared.select("fingerprint"), "fingerprint", "left_semi").groupBy("lang", "phrase")
