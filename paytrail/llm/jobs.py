@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytrail.llm import (contamination, curriculum, fertility, host_rank, lattice, lz_dedup, phrases, run_index, simhash,
+from paytrail.llm import (contamination, curriculum, fertility, host_rank, language, lattice, lz_dedup, phrases, run_index, simhash,
                          token_store, toxicity)
 
 END_OF_TEXT = 2
@@ -79,3 +79,8 @@ def write_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return phrases.collocations(table(spark, data_dir, "documents"), longest=3, least=10, covered_percent=50, top=2000)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from those that have one."""
+    return language.identify_languages(table(spark, data_dir, "documents"))
