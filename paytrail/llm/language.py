@@ -52,7 +52,8 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def vectors_of(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    return unit(np.log1p(counts).astype(np.float32) * rarity)
+    """TF-IDF vectors; roots of the counts keep the direction of a text that is repeated many times."""
+    return unit(np.sqrt(counts).astype(np.float32) * rarity)
 
 
 def cluster(vectors: np.ndarray, centroids: int, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
