@@ -84,7 +84,8 @@ def fit_centroids(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, centro
             batch = batch[batch["text"].map(has_letter).astype(bool)]
             counts = [gram_counts(t) for t in batch["text"]]
             places = [np.flatnonzero(c) for c in counts]
-            yield pd.DataFrame({"lang": batch["lang"], "places": places, "counts": [c[p] for c, p in zip(counts, places)]})
+            if counts:
+                yield pd.DataFrame({"lang": batch["lang"], "places": places, "counts": [c[p] for c, p in zip(counts, places)]})
 
     order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = labelled.select("doc_id", "lang").withColumn("n", order).where(F.col("n") <= sample).select("doc_id", "lang").distinct()

@@ -21,6 +21,8 @@ from paytrail.storage import stored
 
 #: Rows of one stretch, as a power of two.
 STRETCH_BITS = 16
+#: Rows that a task hands over at once, where one stretch makes many.
+ROWS_AT_ONCE = 20_000
 WHITE = " \t\n\x0b\x0c\r"
 DELETE, INSERT, REROLE, TRUNCATED = 4, 3, 3, 3
 #: What was said last: nothing yet, a system turn, a user turn or an assistant turn.
@@ -185,12 +187,17 @@ def repaired_rows(rows: DataFrame, found: DataFrame) -> DataFrame:
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            steps = []
             for conv_id, place, letters, speakers in batch[["conv_id", "place", "letters", "speakers"]].itertuples(index=False):
-                steps = []
                 for step, (letter, speaker) in enumerate(zip(letters, speakers)):
                     steps.append((conv_id, place, step, letter, NAMES.get(int(speaker))))
                     place += letter != "I"
-                yield pd.DataFrame(steps, columns=["conv_id", "place", "step", "edit", "speaker"])
+                if len(steps) > ROWS_AT_ONCE:
+                    yield pd.DataFrame(steps, columns=columns)
+                    steps = []
+            yield pd.DataFrame(steps, columns=columns)
+
+    columns = ["conv_id", "place", "step", "edit", "speaker"]
 
     kind = dict(rows.dtypes)["conv_id"]
     steps = found.mapInPandas(spread, f"conv_id {kind}, place long, step int, edit string, speaker string")
@@ -206,20 +213,23 @@ def transcript_digests(repaired: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, audit, digest, lines = None, [], None, 0
-        result = lambda: pd.DataFrame({"conv_id": [current], "audit": ["".join(audit)], "repaired_sha256": [digest.hexdigest()]})
+        result = lambda: (current, "".join(audit), digest.hexdigest())
         for batch in batches:
+            done = []
             for conv_id, edit, line in batch[["conv_id", "edit", "line"]].itertuples(index=False):
                 if digest is None or conv_id != current:
                     if digest is not None:
-                        yield result()
+                        done.append(result())
                     current, audit, digest, lines = conv_id, [], hashlib.sha256(), 0
                 audit.append(edit)
                 if edit != "D":
                     digest.update(b"\n" * (lines > 0) + line)
                     lines += 1
+            yield pd.DataFrame(done, columns=columns)
         if digest is not None:
-            yield result()
+            yield pd.DataFrame([result()], columns=columns)
 
+    columns = ["conv_id", "audit", "repaired_sha256"]
     line = F.when(F.col("edit") != "D", F.concat_ws(":", "role", "text").cast("binary"))
     return (repaired.select("conv_id", "place", "step", "edit", line.alias("line")).repartition("conv_id").sortWithinPartitions("conv_id", "place", "step")
             .mapInPandas(read, f"conv_id {dict(repaired.dtypes)['conv_id']}, audit string, repaired_sha256 string"))
