@@ -42,14 +42,14 @@ def ingest_companies(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return written(load_companies(spark, data_dir), "companies", out_dir)
 
 
-def load_csv_tables(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+def load_csv_tables(spark: SparkSession, csv_dir: str, out_dir: str, multi_line: bool = True) -> DataFrame:
     """Load payments.csv, physicians.csv and companies.csv into tables under ``out_dir``; returns the payments.
 
     Every other job then takes ``out_dir`` as its data folder. Columns are found by header name. Text may hold
-    line breaks inside quotes. Payment dates and yes/no flags stay text, as the jobs expect them.
+    line breaks inside quotes, unless ``multi_line`` is turned off, which saves a pass over the files. Payment dates and yes/no flags stay text, as the jobs expect them.
     """
     for name, typed in (("payments", loaded_payments), ("physicians", typed_physicians), ("companies", typed_companies)):
-        write_table(typed(read_raw_csv(spark, f"{csv_dir}/{name}.csv", multi_line=True)), table_path(out_dir, name))
+        write_table(typed(read_raw_csv(spark, f"{csv_dir}/{name}.csv", multi_line)), table_path(out_dir, name))
     return spark.read.parquet(table_path(out_dir, "payments"))
 
 
