@@ -21,8 +21,9 @@ from paytrail.storage import stored
 
 #: Labelled documents used to fit the model, taken in the order of a hash of their id.
 LABELLED_SAMPLE = 16_000
-VOTERS = 400
-STEM_LETTERS = (4, 5)
+#: Most voters of the model, the best first; the sample holds fewer.
+VOTERS = 1000
+STEM_LETTERS = (4, 5, 6, 7, 8)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -32,25 +33,21 @@ def terms(text: str | None) -> set[str]:
     return words | {w[:n] + "*" for n in STEM_LETTERS for w in words if len(w) > n}
 
 
-def label_model(votes: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """Posterior probability of a true label for each row of 0/1 votes, by expectation maximisation.
+def label_model(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Posterior probability of a true label for each row of 0/1 votes.
 
-    A voter's weight is its log odds under its estimated hit rates. It is divided by how much its votes go
-    along with those of others among rows of the same label, so that repeated evidence counts once.
+    A voter's accuracy is how often it votes on rows of either label. Its log odds are divided by how much its votes
+    go along with those of others among rows of the same label, so that repeated evidence counts once. A voter that
+    is silent has no vote: most texts of a language lack the words of the others.
     """
-    posterior = np.where(votes.any(axis=1), 0.9, 0.02)
-    for step in range(rounds):
-        share = (posterior.sum() + 1) / (len(votes) + 2)
-        hit = (votes.T @ posterior + 0.1) / (posterior.sum() + 1)
-        false_hit = (votes.T @ (1 - posterior) + 0.01) / ((1 - posterior).sum() + 1)
-        if step % 10 == 0:
-            rest = (votes - np.outer(posterior, hit) - np.outer(1 - posterior, false_hit)).astype(np.float32)
-            spread = np.sqrt((rest ** 2).sum(axis=0)) + 1e-6
-            weight = 1 / np.clip((rest.T @ rest) / np.outer(spread, spread), 0, 1).sum(axis=1).clip(1)
-        seen = np.log(hit / false_hit) * weight
-        unseen = np.log((1 - hit.clip(max=0.99)) / (1 - false_hit.clip(max=0.99))) * weight
-        posterior = 1 / (1 + np.exp(-np.clip(votes @ (seen - unseen) + unseen.sum() + math.log(share / (1 - share)), -30, 30)))
-    return posterior
+    true = labels == 1
+    share = (true.sum() + 1) / (len(votes) + 2)
+    hit = (votes[true].sum(axis=0) + 0.1) / (true.sum() + 1)
+    false_hit = (votes[~true].sum(axis=0) + 0.1) / ((~true).sum() + 1)
+    rest = (votes - np.where(true[:, None], hit, false_hit)).astype(np.float32)
+    spread = np.sqrt((rest ** 2).sum(axis=0)) + 1e-6
+    weight = 1 / np.clip((rest.T @ rest) / np.outer(spread, spread), 0, 1).sum(axis=1).clip(1)
+    return 1 / (1 + np.exp(-np.clip(votes @ (np.log(hit / false_hit) * weight) + math.log(share / (1 - share)), -30, 30)))
 
 
 def linear_classifier(votes: np.ndarray, target: np.ndarray, rounds: int = 400, rate: float = 2.0, decay: float = 1e-5) -> tuple[np.ndarray, float]:
@@ -74,7 +71,7 @@ def find_voters(labelled: DataFrame, voters: int) -> list[str]:
     a, b = F.col("a").cast("double"), F.col("b").cast("double")
     expected = (a + b) * toxic / (toxic + clean)
     gain = 2 * (a * F.log(a / expected) + F.when(b > 0, b * F.log(b / (a + b - expected))).otherwise(0.0))
-    best = (counts.where((a >= 3) & (a / toxic > 5 * b / clean)).withColumn("gain", gain).where("gain > 20")
+    best = (counts.where((a >= 3) & (a / toxic > 5 * b / clean)).withColumn("gain", gain).where("gain > 12")
             .orderBy(F.desc("gain"), "term").limit(voters))
     return [r.term for r in best.collect()]
 
@@ -94,13 +91,13 @@ def learn_weights(docs: DataFrame, labels: DataFrame, sample: int = LABELLED_SAM
         collect_terms, "toxic int, terms array<string>, family long"), "labelled-terms")
     names = find_voters(labelled, voters)
     place = {name: i for i, name in enumerate(names)}
-    hits = labelled.select(F.array_intersect("terms", F.array(*map(F.lit, names)) if names else F.array().cast("array<string>")).alias("hits")).collect()
+    hits = labelled.select("toxic", F.array_intersect("terms", F.array(*map(F.lit, names)) if names else F.array().cast("array<string>")).alias("hits")).collect()
     votes = np.zeros((len(hits), len(names)), np.float32)
-    for row, (found,) in enumerate(hits):
+    for row, (_, found) in enumerate(hits):
         votes[row, [place[t] for t in found]] = 1
     if not names:
         return {}, -3.0
-    weights, bias = linear_classifier(votes, label_model(votes))
+    weights, bias = linear_classifier(votes, label_model(votes, np.array([r.toxic for r in hits])))
     return dict(zip(names, weights.tolist())), float(bias)
 
 

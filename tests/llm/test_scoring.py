@@ -70,3 +70,20 @@ def test_held_out_toxicity(spark):
     assert sum(r.predicted == truth[r.doc_id] for r in held) / len(held) > 0.98
     assert {r.predicted for r in rows if r.doc_id is None or r.doc_id < 0} == {0}
     assert toxicity.score_toxicity(docs.where("false"), labels.where("false")).count() == 0
+
+
+def test_toxic_words_of_two_languages(spark):
+    """Made-up documents: the mild insults of two languages never meet in one text, and one language is rare."""
+    rng = random.Random(8)
+    plain = {k: ["".join(rng.choice(letters) for _ in range(6)) for _ in range(300)] for k, letters in (("a", "abcdefgh"), ("b", "ijklmnop"))}
+    rude = {"a": ["twerp", "numpty", "plonker"], "b": ["tontolin", "bobalicon", "zoquete"]}
+    docs, labels = [], []
+    for i in range(3000):
+        lang, toxic = "b" if i % 5 == 0 else "a", int(i % 7 == 0)
+        docs.append((i, " ".join(rng.choices(plain[lang], k=50) + toxic * rng.sample(rude[lang], 2))))
+        labels.append((i, toxic))
+    rows = toxicity.score_toxicity(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")).collect()
+    for language in (0, 1):
+        held = [r for r in rows if r.held_out and (r.doc_id % 5 == 0) == bool(language)]
+        assert sum(r.predicted for r in held if r.doc_id % 7 == 0) >= 0.95 * sum(r.doc_id % 7 == 0 for r in held)
+        assert sum(r.predicted for r in held if r.doc_id % 7) <= 0.01 * len(held)
