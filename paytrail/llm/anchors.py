@@ -21,7 +21,8 @@ LAST_ID = 2**63 - 1
 STEP = 1 << 19
 _POSITION = np.uint64((1 << 20) - 1)
 _BASE = 0x9E3779B97F4A7C15
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+#: Powers are products of two from short tables, so that a long text leaves nothing large behind in a worker.
+_STRIDE = 1 << 12
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -34,25 +35,29 @@ def scramble(values: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x94D049BB133111EB)) | np.uint64(1)
 
 
-def _power(kind: str, size: int) -> np.ndarray:
-    """Powers of the hash base, or of its inverse modulo 2**64."""
-    if len(_powers[kind]) < size:
-        factors = np.full(max(size, 1 << 17), _BASE if kind == "up" else pow(_BASE, -1, 2**64), np.uint64)
-        factors[0] = 1
-        _powers[kind] = np.multiply.accumulate(factors)
-    return _powers[kind][:size]
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``base`` modulo 2**64."""
+    factors = np.full(count, base % 2**64, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+_INVERSE = pow(_BASE, -1, 2**64)
+_UP, _DOWN = _powers(_BASE, _STRIDE), _powers(_INVERSE, _STRIDE)
 
 
 class RangeHash:
     """Hashes of any byte ranges of one text in constant time each; equal ranges have equal hashes."""
 
     def __init__(self, data: np.ndarray):
+        strides = len(data) // _STRIDE + 1
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * _power("up", len(data)), out=self.sums[1:])
-        self.down = _power("down", len(data) + 1)
+        up = np.multiply.outer(_powers(pow(_BASE, _STRIDE, 2**64), strides), _UP).ravel()[:len(data)]
+        np.cumsum(np.multiply(up, _BYTE_VALUES[data], out=up), out=self.sums[1:])
+        self.down = _powers(pow(_INVERSE, _STRIDE, 2**64), strides)
 
     def __call__(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        return scramble((self.sums[stop] - self.sums[start]) * self.down[start])
+        return scramble((self.sums[stop] - self.sums[start]) * (self.down[start // _STRIDE] * _DOWN[start % _STRIDE]))
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ import numpy as np
 from paytrail.llm.anchors import RangeHash
 
 #: Words remembered by one task; when the memory is full, only those of the present texts stay.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 #: Words looked up at once.
 STEP = 1 << 18
 _SPACE, _MARK, _PLAIN = (np.isin(np.arange(256), list(letters)) for letters in (
@@ -28,7 +28,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 class WordEncoder:
     """Token ids of whole texts, for tokenizers that never join words.
 
-    Known words are kept in flat arrays, found by a 64-bit hash, so that a million of them take little memory.
+    Known words are kept in flat arrays, found by a 64-bit hash, so that very many of them take little memory.
     With ``marks_apart``, for tokenizers that never join letters and punctuation, a sentence mark after a plain
     letter or digit counts as a word of its own, which leaves far fewer distinct words.
     """
