@@ -10,7 +10,7 @@ import functools
 import os
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -37,10 +37,10 @@ _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 @functools.lru_cache(maxsize=1)
-def word_encoder(tokenizer: bytes) -> WordEncoder:
-    """Encode words one by one; plain ones only need lower case and the vocabulary's letter for each byte.
+def text_encoder(tokenizer: bytes) -> Callable[[list[bytes]], list[np.ndarray]]:
+    """Encode texts word by word; plain words only need lower case and the vocabulary's letter for each byte.
 
-    A worker process keeps the encoder, and the words it knows, for its next task.
+    Special tokens count only as they are spelled. A text that has one in other letters is encoded as a whole. A worker process keeps the encoder, and the words it knows, for its next task.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task on each core
     model = Tokenizer.from_buffer(tokenizer)
@@ -48,6 +48,7 @@ def word_encoder(tokenizer: bytes) -> WordEncoder:
     as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     spelled = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
     whole = lambda words: [e.ids for e in model.encode_batch(words, add_special_tokens=False)]
+    special = [t.content.encode() for t in model.get_added_tokens_decoder().values()]
     spell = lambda letters: letters if letters.isascii() else letters.translate(spelled)
     marks: dict[str, list[int]] = {"": []}
 
@@ -58,12 +59,27 @@ def word_encoder(tokenizer: bytes) -> WordEncoder:
         marks.update(zip(fresh, whole(fresh)))
         return [[t.id for t in tokenize(spell(m[1].lower()))] + marks[m[2]] if m else next(others) for m in plain]
 
-    return WordEncoder(encode, marks_apart=True)
+    words = WordEncoder(encode, marks_apart=True)
+
+    def encode_texts(texts: list[bytes]) -> list[np.ndarray]:
+        lower = [t.lower() for t in texts]
+        found = words(lower)
+        for i, (text, small) in enumerate(zip(texts, lower)):
+            if any(small.count(s) != text.count(s) for s in special):
+                found[i] = np.array(whole([text.decode()])[0], np.int32)
+        return found
+
+    return encode_texts
 
 
 def stored_order() -> list[Column]:
     """The order in which the rows of a stored Parquet table were written, for a table just read."""
-    return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return [file_number(F.col("_metadata.file_name")), F.col("_metadata.row_index")]
+
+
+def file_number(name: Column) -> Column:
+    """The place of a file that Spark wrote, by the numbers in its name: of its task, and of the file within the task."""
+    return F.regexp_extract(name, r"part-(\d+)", 1).cast("long") * (1 << 20) + F.regexp_extract(name, r"-c(\d+)", 1).cast("long")
 
 
 def encode_texts(docs: DataFrame, tokenizer: bytes, end_id: int, order: Sequence[Column] = (), id_col: str = "doc_id",
@@ -71,11 +87,11 @@ def encode_texts(docs: DataFrame, tokenizer: bytes, end_id: int, order: Sequence
     """doc_id and ids (each text's token ids and ``end_id``), sorted by ``order`` or else doc_id within ascending partitions."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         for batch in batches:
             sizes = batch["text"].str.len().cumsum()
             for _, part in batch.groupby(sizes // BATCH_BYTES):
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": [np.append(ids, np.int32(end_id)) for ids in encoder(part["text"].map(bytes.lower))]})
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": [np.append(ids, np.int32(end_id)) for ids in encoder(part["text"].tolist())]})
 
     keys = [f"key_{i}" for i in range(len(order))]
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("doc_id"),
@@ -107,9 +123,9 @@ def token_index(frame: DataFrame, inside: Sequence[str] = ("doc_id", "n_tokens",
                 n_tokens=batch["ids"].str.len(),
                 ids_crc32=[zlib.crc32(np.ascontiguousarray(ids, "<u4").tobytes()) for ids in batch["ids"]])
 
-    rows = stored(frame.select("doc_id", "ids", F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+    rows = stored(frame.select("doc_id", "ids", file_number(F.col("_metadata.file_name")).alias("file"), F.col("_metadata.file_block_start").alias("block"),
                                F.monotonically_increasing_id().alias("row"))
-                  .mapInPandas(measure, "file string, block long, row long, doc_id long, n_tokens long, ids_crc32 long"), "token-index")
+                  .mapInPandas(measure, "file long, block long, row long, doc_id long, n_tokens long, ids_crc32 long"), "token-index")
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))

@@ -78,9 +78,12 @@ def corrected(initials: str, faults: str, guessed: Costs, end: Costs, start: Cos
     return end
 
 
-@functools.lru_cache(maxsize=1 << 14)
 def trace(initials: str, faults: str, end: Costs, state: int, last: bool) -> tuple[str, str, int]:
     """The cheapest edits of a stretch, the alphabetically first of equals; who speaks after each; and the final state."""
+    return (short_search if len(initials) < 32 else search)(initials, faults, end, state, last)
+
+
+def search(initials: str, faults: str, end: Costs, state: int, last: bool) -> tuple[str, str, int]:
     costs, letters, speakers, row = costs_before(initials, faults, end), [], [], 0
     while row < len(initials) or (last and costs[row][state]):
         here = costs[row][state]
@@ -93,6 +96,10 @@ def trace(initials: str, faults: str, end: Costs, state: int, last: bool) -> tup
     return "".join(letters), "".join(speakers), state
 
 
+#: Short conversations have few shapes, so their searches are remembered.
+short_search = functools.lru_cache(maxsize=1 << 14)(search)
+
+
 def find_faults(turns: DataFrame) -> DataFrame:
     """All rows in order, with their place: conv_id, turn, role, text, place, initial and fault (b, d, t or -), stored."""
     key = ["conv_id", "turn", "role", "digest"]
