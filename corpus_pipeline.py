@@ -5,10 +5,14 @@ Each stage reads what the one before it kept, as written to shared storage. ``ru
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paytrail.llm import contamination, curriculum, fertility, simhash, token_store
 from paytrail.llm.jobs import END_OF_TEXT, SOURCE_SCHEDULES, SOURCE_WEIGHTS, table
+from paytrail.session import shared_folder
 from paytrail.storage import stored
 
 
@@ -33,8 +37,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files in the stored order of ``docs``, which is that of training, and return their index."""
-    return token_store.store_tokens(docs, END_OF_TEXT, order=token_store.stored_order())
+    """Write the token files in the stored order of ``docs``, which is that of training, and return their index.
+
+    The files stay in the folder that the column ``folder`` names, under the cluster's shared folder.
+    """
+    folder = f"{shared_folder(spark)}/token-files-{uuid.uuid4().hex}"
+    return token_store.store_tokens(docs, END_OF_TEXT, folder, order=token_store.stored_order()).withColumn("folder", F.lit(folder))
 
 
 STAGES = [
