@@ -6,7 +6,6 @@ in parallel, and skips those whose statistics or Bloom filter rule out the docum
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 import zlib
@@ -36,11 +35,11 @@ BATCH_BYTES = 2 << 20
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
-@functools.lru_cache(maxsize=1)
 def text_encoder(tokenizer: bytes) -> Callable[[list[bytes]], list[np.ndarray]]:
     """Encode texts word by word; plain words only need lower case and the vocabulary's letter for each byte.
 
-    Special tokens count only as they are spelled. A text that has one in other letters is encoded as a whole. A worker process keeps the encoder, and the words it knows, for its next task.
+    Special tokens count only as they are spelled. A text that has one in other letters is encoded as a whole. The
+    words it knows go with the encoder when a task ends, so that a worker has their memory for other work.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task on each core
     model = Tokenizer.from_buffer(tokenizer)
