@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from paytrail.llm.anchors import RangeHash, split_words
 from paytrail.storage import stored
 from paytrail.llm.suffixes import suffix_order
+from paytrail.llm.workers import frugal
 
 #: Bytes of documents in a suffix array, and of benchmark text that is sent to the tasks at once.
 SHARD_BYTES = 4 << 20
@@ -161,7 +162,7 @@ def mark_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int =
     while block:
         following = next(blocks, None)
         sent = spark.sparkContext.broadcast(block)
-        frame = frame.mapInPandas(search(sent, first, following is None), STATE)
+        frame = frame.mapInPandas(frugal(search(sent, first, following is None)), STATE)
         if following:  # tasks hold one block at a time
             frame = stored(frame, "benchmark-matches")
             sent.destroy()
@@ -178,7 +179,7 @@ def mark_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int =
             yield batch.assign(n_hit=hits, doc_id=batch["doc_id"].astype("Int64"))[
                 ["doc_id", "n_words", "n_hit", "items", "longest_match", "longest_start"]]
 
-    return (frame.mapInPandas(count, "doc_id long, n_words long, n_hit long, items array<string>, longest_match long, longest_start long")
+    return (frame.mapInPandas(frugal(count), "doc_id long, n_words long, n_hit long, items array<string>, longest_match long, longest_start long")
             .withColumn("items", F.array_sort(F.array_distinct("items"))))
 
 

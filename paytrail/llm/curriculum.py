@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytrail.storage import stored
+from paytrail.llm.workers import frugal
 
 #: Slices of a source's shuffled order; running totals are taken inside slices and carried between them.
 SLICES = 1024
@@ -53,7 +54,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).alias("source"),
                        F.xxhash64(F.lit("mix"), id_col, text_col).alias("turn"),
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    sized = stored(rows.mapInPandas(count, "doc_id long, source string, turn long, size long"), "sizes")
+    sized = stored(rows.mapInPandas(frugal(count), "doc_id long, source string, turn long, size long"), "sizes")
     sized = sized.withColumn("slice", F.pmod(F.shiftright("turn", 40), F.lit(SLICES)))
 
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))

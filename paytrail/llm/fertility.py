@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from paytrail.llm.anchors import RangeHash, covered, split_words
 from paytrail.llm.wordpieces import WordEncoder, tokenizer_file
+from paytrail.llm.workers import frugal
 
 #: For each script: least and most characters per token, most byte-fallback share, and least token entropy.
 #: Entropy is a share of what the number of tokens allows, up to nine bits; tables, symbol noise and boilerplate
@@ -128,7 +129,7 @@ def measures(model: bytes) -> Callable[[Column], Column]:
                     rows.append((*counts, *token_measures(ids, counts[1]), script_of(text, counts[1])))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in MEASURES.split(", ")])
 
-    return F.pandas_udf(run, MEASURES, F.PandasUDFType.SCALAR_ITER)
+    return F.pandas_udf(frugal(run), MEASURES, F.PandasUDFType.SCALAR_ITER)
 
 
 def verdict(model: bytes, text: Column, bands: dict[str, tuple[float, float, float, float]] | None = None) -> Callable[[DataFrame], DataFrame]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from paytrail.llm.anchors import split_words
 from paytrail.storage import stored
+from paytrail.llm.workers import frugal
 
 BITS = 64
 #: Buckets with more fingerprints are split by a finer covering of the bits that their table leaves out.
@@ -48,7 +49,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(F.col(id_col).cast("long"), text_col).alias("row"),
                        F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInPandas(compute, "doc_id long, row long, fingerprint long")
+    return rows.mapInPandas(frugal(compute), "doc_id long, row long, fingerprint long")
 
 
 def covering_masks(radius: int, free: int = ALL_ONES) -> list[int]:

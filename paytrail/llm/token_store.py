@@ -20,6 +20,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from paytrail.llm.anchors import LAST_ID
 from paytrail.storage import new_folder, stored
 from paytrail.llm.wordpieces import WordEncoder, tokenizer_file
+from paytrail.llm.workers import frugal
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -97,7 +98,7 @@ def encode_texts(docs: DataFrame, tokenizer: bytes, end_id: int, order: Sequence
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), *(c.alias(k) for c, k in zip(order, keys)))
     keys = keys or ["doc_id"]
     return (rows.repartitionByRange(*keys).sortWithinPartitions(*keys, "text").select("doc_id", "text")
-            .mapInPandas(encode, "doc_id long, ids array<int>"))
+            .mapInPandas(frugal(encode), "doc_id long, ids array<int>"))
 
 
 def write_tokens(docs: DataFrame, path: str, end_id: int, order: Sequence[Column] = (), tokenizer_name: str = "word_bpe_49k.json",
@@ -124,7 +125,7 @@ def token_index(frame: DataFrame, inside: Sequence[str] = ("doc_id", "n_tokens",
 
     rows = stored(frame.select("doc_id", "ids", file_number(F.col("_metadata.file_name")).alias("file"), F.col("_metadata.file_block_start").alias("block"),
                                F.monotonically_increasing_id().alias("row"))
-                  .mapInPandas(measure, "file long, block long, row long, doc_id long, n_tokens long, ids_crc32 long"), "token-index")
+                  .mapInPandas(frugal(measure), "file long, block long, row long, doc_id long, n_tokens long, ids_crc32 long"), "token-index")
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))
