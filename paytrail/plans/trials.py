@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paytrail.functions.levels import SPECIALTY_LEVELS
+from paytrail.functions.text import split_part_or_null
 from paytrail.operators.folds import stratified_folds as assign_folds
-from paytrail.operators.metrics import accuracy, balanced_accuracy, cohen_kappa, confusion_counts
+from paytrail.operators.metrics import accuracy, balanced_accuracy, cohen_kappa, confusion_counts, printed_metrics
 from paytrail.operators.quantiles import cumulative_counts
 from paytrail.operators.rollup import LABEL, PHYSICIAN, is_ownership
 from paytrail.plans.payment_features import cleaned_payments
@@ -83,6 +85,25 @@ def trial_agreement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
                          balanced_accuracy().alias("balanced_accuracy"))
 
 
+def best_trial_report(spark: SparkSession, data_dir: str, trial_id: int | None = None) -> DataFrame:
+    """How well a trial predicts held-out physicians: over all, by state and by specialty, as text with two decimals.
+
+    The trial is the best one by mean fold balanced accuracy unless given. Physicians who are not listed, or lack the
+    value, form a level of their own, which is null.
+    """
+    if trial_id is None:
+        trial_id = best_trial(spark, data_dir).first().trial_id
+    physicians = load_physicians(spark, data_dir).select(
+        F.col("id").alias(PHYSICIAN), "state",
+        *[split_part_or_null("primary_specialty", "|", i + 1).alias(name) for i, name in enumerate(SPECIALTY_LEVELS)])
+    scored = scored_predictions(spark, data_dir).where(F.col("trial_id") == trial_id).join(physicians, PHYSICIAN, "left")
+    levels = F.array(F.struct(F.lit("all").alias("attribute"), F.lit(None).cast("string").alias("level")),
+                     *[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("level")) for c in ["state", *SPECIALTY_LEVELS]])
+    rows = scored.select("truth", "predicted", F.inline(levels))
+    return confusion_counts(rows, "truth", "predicted", ["attribute", "level"]).select(
+        "attribute", "level", F.col("n_rows").alias("n_physicians"), F.expr("tp + fn").alias("n_owners"), *printed_metrics())
+
+
 def best_probability_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trial, the probability cut with the best balanced accuracy over all folds; the greatest one on ties.
 
@@ -171,6 +192,26 @@ m AS (SELECT *, (tp + tn) / n_rows AS po,
 SELECT trial_id, n_rows, po AS accuracy, CASE WHEN pe <> 1 THEN (po - pe) / (1 - pe) END AS kap,
   {_BA} AS balanced_accuracy FROM m"""
 
+def _printed(top: str, bottom: str) -> str:
+    """DuckDB text of a quotient with two decimals, exact halves to the even digit."""
+    h = (f"((100 * abs({top})) // ({bottom}) + CASE WHEN 2 * ((100 * abs({top})) % ({bottom})) > {bottom} "
+         f"OR (2 * ((100 * abs({top})) % ({bottom})) = {bottom} AND ((100 * abs({top})) // ({bottom})) % 2 = 1) THEN 1 ELSE 0 END)")
+    return f"CASE WHEN {bottom} <> 0 THEN (CASE WHEN {top} < 0 AND {h} > 0 THEN '-' ELSE '' END) || printf('%d.%02d', {h} // 100, {h} % 100) END"
+
+
+_CHANCE = "((tp + fn) * (tp + fp) + (tn + fp) * (tn + fn))"
+BEST_TRIAL_REPORT_SQL = f"""
+WITH {_SUMMARY}, ph AS ({typed_physicians_select()}),
+h AS (SELECT s.truth, s.predicted, ph.state, string_split(primary_specialty, '|') AS parts
+  FROM s LEFT JOIN ph ON s.physician_id = ph.id WHERE trial_id = (SELECT trial_id FROM r WHERE rank = 1)),
+l AS (SELECT 'all' AS attribute, CAST(NULL AS VARCHAR) AS level, truth, predicted FROM h
+  UNION ALL SELECT 'state', state, truth, predicted FROM h
+  UNION ALL SELECT 'primary_specialty_' || i, parts[i], truth, predicted FROM h, (VALUES (1), (2), (3)) v(i)),
+g AS (SELECT attribute, level, {_CONF} FROM l GROUP BY attribute, level)
+SELECT attribute, level, n_rows AS n_physicians, tp + fn AS n_owners, {_printed('(tp + tn)', 'n_rows')} AS accuracy,
+  {_printed(f'(n_rows * (tp + tn) - {_CHANCE})', f'(n_rows * n_rows - {_CHANCE})')} AS kap,
+  {_printed('(tp * (tn + fp) + tn * (tp + fn))', '(2 * (tp + fn) * (tn + fp))')} AS balanced_accuracy FROM g"""
+
 BEST_PROBABILITY_CUT_SQL = f"""
 WITH {_SCORED}, c AS (SELECT trial_id, pred_prob_true AS cut, count(*) FILTER (WHERE truth) AS pos,
   count(*) FILTER (WHERE NOT truth) AS neg FROM s GROUP BY ALL),
