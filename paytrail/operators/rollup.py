@@ -14,8 +14,9 @@ or a one-row scalar subquery.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, fields
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytrail.functions.levels import (FORM_LEVELS, NATURE_LEVELS, PRODUCT_LEVELS, PRODUCT_SLOTS,
@@ -94,8 +95,33 @@ def leak_safe_flaggers(payments: DataFrame, physicians: DataFrame, key: str) ->
                                    F.max(PHYSICIAN).alias("_last_flagger"))
 
 
-def _mark_leak_safe(rows: DataFrame, payments: DataFrame, physicians: DataFrame, key: str, mark: str) -> DataFrame:
-    flaggers = leak_safe_flaggers(payments, physicians, key)
+@dataclass(frozen=True)
+class PaymentStatistics:
+    """What leak-safe roll-ups compare single payments with: flaggers of companies and notes, decile cuts and day zero."""
+    companies: DataFrame
+    notes: DataFrame
+    cuts: DataFrame
+    day_zero: DataFrame
+
+    def save(self, path: str) -> None:
+        """Write the statistics to ``path``, which must not exist yet."""
+        for field in fields(self):
+            getattr(self, field.name).write.parquet(f"{path}/{field.name}")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "PaymentStatistics":
+        return PaymentStatistics(*[spark.read.parquet(f"{path}/{field.name}") for field in fields(PaymentStatistics)])
+
+
+def training_statistics(payments: DataFrame, physicians: DataFrame) -> PaymentStatistics:
+    """The statistics of the payments of training physicians alone."""
+    train = physicians.where(F.col("set") == "train").select(F.col("id").alias(PHYSICIAN))
+    known = payments.join(maybe_broadcast(train, PHYSICIAN), PHYSICIAN, "left_semi")
+    return PaymentStatistics(leak_safe_flaggers(known, physicians, COMPANY), leak_safe_flaggers(known, physicians, NOTE),
+                             amount_decile_cuts(known), known.agg(F.min("date").alias("day_zero")))
+
+
+def _mark_leak_safe(rows: DataFrame, flaggers: DataFrame, key: str, mark: str) -> DataFrame:
     marked = mark_members(rows, key, flaggers, key, "_hit_" + mark, extra=["_first_flagger", "_last_flagger"])
     only_self = (F.col("_first_flagger") == F.col(PHYSICIAN)) & (F.col("_last_flagger") == F.col(PHYSICIAN))
     return marked.withColumn(mark, F.col("_hit_" + mark) & ~F.coalesce(only_self, F.lit(False))) \
@@ -103,35 +129,41 @@ def _mark_leak_safe(rows: DataFrame, payments: DataFrame, physicians: DataFrame,
 
 
 def physician_rollup(payments: DataFrame, features: Sequence[str] = FEATURES, label: bool = False,
-                     leak_safe: bool = False, physicians: DataFrame | None = None) -> DataFrame:
+                     leak_safe: bool = False, physicians: DataFrame | None = None,
+                     learned: PaymentStatistics | None = None) -> DataFrame:
     """One row per ``physician_id`` of ``payments`` (null and unknown ids included) with ``features``.
 
     ``payments`` are cleaned payment rows. With ``leak_safe`` the roll-ups skip the physician's
     own ownership rows, and a company or note counts only if another training physician of
-    ``physicians`` flagged it; the label, when asked for, always uses every row.
+    ``physicians`` flagged it; the label, when asked for, always uses every row. With ``learned``
+    statistics, which are leak-safe, a physician's row does not depend on anyone else's payments.
     """
     need = set(features)
     unknown = need - set(FEATURES)
     if unknown:
         raise ValueError(f"unknown features: {sorted(unknown)}")
-    if leak_safe and physicians is None:
+    leak_safe = leak_safe or learned is not None
+    if leak_safe and physicians is None and learned is None:
         raise ValueError("leak-safe features need the physician table to know who is training")
     rows = payments
     if need & {"company", "company_interest_unique"}:
         if leak_safe:
-            rows = _mark_leak_safe(rows, payments, physicians, COMPANY, "_flag_company")
+            flaggers = learned.companies if learned else leak_safe_flaggers(payments, physicians, COMPANY)
+            rows = _mark_leak_safe(rows, flaggers, COMPANY, "_flag_company")
         else:
             rows = mark_members(rows, COMPANY, flagged_companies(payments), COMPANY, "_flag_company",
                                 match_nulls=True)
     if "contextual_information" in need:
         if leak_safe:
-            rows = _mark_leak_safe(rows, payments, physicians, NOTE, "_flag_note")
+            flaggers = learned.notes if learned else leak_safe_flaggers(payments, physicians, NOTE)
+            rows = _mark_leak_safe(rows, flaggers, NOTE, "_flag_note")
         else:
             rows = mark_members(rows, NOTE, flagged_contexts(payments), NOTE, "_flag_note")
     if "group" in need:
-        rows = assign_bins(rows, AMOUNT, stored(amount_decile_cuts(payments), "decile-cuts"), 10, "_decile")
+        cuts = learned.cuts if learned else stored(amount_decile_cuts(payments), "decile-cuts")
+        rows = assign_bins(rows, AMOUNT, cuts, 10, "_decile")
     if "date" in need:
-        day_zero = payments.agg(F.min("date")).scalar()
+        day_zero = (learned.day_zero if learned else payments.agg(F.min("date"))).scalar()
         rows = rows.withColumn("_days", F.datediff(F.col("date"), day_zero))
 
     # count_if counts rows whose condition is true, so a null condition is not counted

@@ -16,8 +16,8 @@ from paytrail.functions.levels import (FORM_LEVELS, NATURE_LEVELS, PRODUCT_LEVEL
                                        RELATED_LEVELS)
 from paytrail.operators.clean import clean_payments
 from paytrail.operators.entities import shape_physicians
-from paytrail.operators.rollup import (AMOUNT, FEATURES, LABEL, MONEY, PHYSICIAN, known_physicians, physician_rollup,
-                                       with_amount_decile)
+from paytrail.operators.rollup import (AMOUNT, FEATURES, LABEL, MONEY, PHYSICIAN, PaymentStatistics, known_physicians,
+                                       physician_rollup, with_amount_decile)
 from paytrail.operators.rollup import ownership_label as label_physicians
 from paytrail.plans.sql_text import clean_payments_select, typed_physicians_select
 from paytrail.sources.tables import load_payments, load_physicians
@@ -142,14 +142,15 @@ def ownership_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_physicians(load_physicians(spark, data_dir), cleaned_payments(spark, data_dir))
 
 
-def feature_table(physicians: DataFrame, payments: DataFrame, leak_safe: bool = False) -> DataFrame:
+def feature_table(physicians: DataFrame, payments: DataFrame, leak_safe: bool = False,
+                  learned: PaymentStatistics | None = None) -> DataFrame:
     """The wide feature table: shaped physician columns, the 39 payment features and the label.
 
     One row per physician with a licence slot and a payment (inner joins, as in the original
     workflow). Both inputs are joined on the physician key after the payments are rolled up,
     so the only shuffle of the payments is the roll-up itself.
     """
-    rolled = physician_rollup(payments, FEATURES, label=True, leak_safe=leak_safe, physicians=physicians)
+    rolled = physician_rollup(payments, FEATURES, label=True, leak_safe=leak_safe, physicians=physicians, learned=learned)
     shaped = shape_physicians(physicians).withColumnRenamed("id", "physician_id")
     return shaped.join(rolled, "physician_id", "inner")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,19 +36,23 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def write_once(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
-    """Write ``frame`` so that ``path`` appears in one step, when all rows are written.
+def save_once(spark: SparkSession, path: str, save: Callable[[str], None]) -> bool:
+    """Call ``save`` with a folder to write to, which becomes ``path`` in one step when all is written.
 
     A path that exists already is the finished work of an earlier attempt and stays as it is; then the
-    result is False and ``frame`` is not computed.
+    result is False and ``save`` is not called.
     """
-    spark = frame.sparkSession
     place, files = located(spark, path)
     if files.exists(place):
         return False
     unfinished, _ = located(spark, f"{path.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}")
     files.deleteOnExit(unfinished)
-    frame.write.partitionBy(*partition_by).parquet(unfinished.toString())
+    save(unfinished.toString())
     if not files.rename(unfinished, place):
-        raise OSError(f"cannot move the finished table to {path}")
+        raise OSError(f"cannot move the finished work to {path}")
     return True
+
+
+def write_once(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
+    """Write ``frame`` to ``path`` in one step, unless an earlier attempt did; see ``save_once``."""
+    return save_once(frame.sparkSession, path, lambda folder: frame.write.partitionBy(*partition_by).parquet(folder))
