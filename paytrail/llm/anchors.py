@@ -226,10 +226,11 @@ def hash_windows(contents: pd.Series, units: Units) -> tuple[np.ndarray, np.ndar
     return np.concatenate(hashes), owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def with_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every text with the runs of windows found in it: row, doc_id, text, and arrays start and windows or nulls."""
-    parts = runs.groupBy("row").agg(F.collect_list(F.struct("start", "windows")).alias("parts"))
-    return texts.join(parts, "row", "left").select("row", "doc_id", "text", "parts.start", "parts.windows")
+def with_runs(texts: DataFrame, runs: DataFrame, *more: str) -> DataFrame:
+    """Every text with the runs of windows found in it: row, doc_id, text, and arrays start, windows and ``more``, or nulls."""
+    columns = ["start", "windows", *more]
+    parts = runs.groupBy("row").agg(F.collect_list(F.struct(*columns)).alias("parts"))
+    return texts.join(parts, "row", "left").select("row", "doc_id", "text", *[f"parts.{c}" for c in columns])
 
 
 def covered(size: int, start: np.ndarray | None, windows: np.ndarray | None, window: int) -> np.ndarray:

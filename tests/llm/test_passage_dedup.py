@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from paytrail.llm import anchors, lz_dedup
@@ -44,6 +45,24 @@ def test_factors_name_an_earlier_copy(spark, odd_docs):
         assert words[rows[f.row]][f.start:f.start + n] == words[f.source_doc_id][f.source_start:f.source_start + n]
 
 
+def test_a_factor_runs_over_several_segments(spark):
+    # made-up words: document 3 copies 300 words of document 1, then goes on in the middle of document 2
+    first, second = ([f"{name}{i * i % 1009}" for i in range(500)] for name in "ab")
+    copy = first[100:400] + second[200:450]
+    docs = spark.createDataFrame([(i + 1, " ".join(w)) for i, w in enumerate((first, second, copy))], "doc_id long, text string")
+    texts = anchors.keyed(docs)
+    assert lz_dedup.indexed_matches(texts, 50, lz_dedup.CROWD).count() > 2
+    factors = lz_dedup.duplicate_factors(texts).orderBy("start").drop("row").collect()
+    assert [tuple(f) for f in factors] == [(0, 251, 1, 100), (300, 201, 2, 200)]
+
+
+def test_factors_are_followed_back_over_their_border():
+    # matches of 4-word windows: words 0-9 and 6-15 overlap, and 7-12 lies inside the second
+    columns = [np.array(c) for c in zip((6, 7, 8, 20), (0, 7, 1, 0), (7, 3, 9, 50))]
+    factors = zip(*[c.tolist() for c in lz_dedup.parse(*columns, 4)])
+    assert list(factors) == [(0, 7, 1, 0), (6, 7, 8, 20)]
+
+
 def test_repeated_and_missing_ids(spark):
     text = " ".join(f"w{i}" for i in range(60))
     docs = spark.createDataFrame([(None, text), (4, text), (4, text), (4, text + " more")], "doc_id long, text string")
