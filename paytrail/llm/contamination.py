@@ -8,9 +8,12 @@ word, and the longest match around each of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,7 +118,63 @@ def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iter
         yield items, texts
 
 
-STATE = "doc_id long, text binary, n_words long, start array<long>, size array<long>, items array<string>, longest_match long, longest_start long"
+FOUND = "doc_id long, row long, n_words long, start array<long>, size array<long>, items array<string>, longest_match long, longest_start long"
+
+
+def search_shard(part: pd.DataFrame, names: list[str], items: Words, window: int) -> pd.DataFrame:
+    """One row of FOUND for each text of a shard: its benchmark windows (start and size), their items, and the longest match."""
+    n = len(part)
+    start, size, found = [np.empty(0, np.int64)] * n, [np.empty(0, np.int64)] * n, [[] for _ in range(n)]
+    best = np.zeros((n, 2), np.int64)
+    matches = find_matches(part["words"].tolist(), items, window) if names else pd.DataFrame()
+    if len(matches):
+        for text, rows in matches.groupby("text"):
+            start[text], size[text] = rows["start"].to_numpy(), rows["size"].to_numpy()
+            found[text] = [names[i] for i in rows["item"].unique()]
+        joined = longest(matches)
+        best[joined.index] = joined.to_numpy()
+    return pd.DataFrame({"doc_id": part["doc_id"].astype("Int64").to_numpy(), "row": part["row"].to_numpy(),
+                         "n_words": [w.count(b" ") + bool(w) for w in part["words"]], "start": start, "size": size, "items": found,
+                         "longest_match": best[:, 0], "longest_start": best[:, 1]})
+
+
+def search_block(rows: DataFrame, block: Broadcast, window: int, only_hits: bool) -> DataFrame:
+    """The windows of one block of the benchmark in all texts; ``only_hits`` leaves out texts without any."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, texts = block.value
+        items = Words(texts, b"\1")
+        for batch in batches:
+            words = [plain_words(t) for t in batch["text"]]
+            ends = np.cumsum([len(w) + 3 for w in words])
+            for _, part in batch.assign(words=words).groupby(ends // SHARD_BYTES):
+                found = search_shard(part, names, items, window)
+                yield found[found["longest_match"] > 0] if only_hits else found
+
+    return rows.mapInPandas(frugal(run), FOUND)
+
+
+def join_blocks(first: DataFrame, others: DataFrame) -> DataFrame:
+    """Add to each row of ``first`` what other blocks of the benchmark found in the same text."""
+    best = lambda: F.struct("longest_match", (-F.col("longest_start")).alias("early"))
+    more = others.groupBy("row").agg(F.collect_set(F.struct("start", "size", "items")).alias("more"), F.max(best()).alias("best"))  # a set: repeated rows find the same
+    both = lambda name: F.concat(name, F.coalesce(F.flatten(f"more.{name}"), F.array())).alias(name)
+    return (first.join(more, "row", "left").withColumn("best", F.greatest(best(), "best"))
+            .select("doc_id", "row", "n_words", both("start"), both("size"), both("items"), F.col("best.longest_match").alias("longest_match"),
+                    (-F.col("best.early")).alias("longest_start")))
+
+
+def count_hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace the places of windows by ``n_hit``, the number of words that they cover."""
+    for batch in batches:
+        hits = []
+        for n, start, size in zip(batch["n_words"], batch["start"], batch["size"]):
+            edges = np.zeros(n + 1, np.int64)
+            np.add.at(edges, start, 1)
+            np.add.at(edges, start + size, -1)
+            hits.append(np.count_nonzero(np.cumsum(edges[:-1])))
+        yield batch.assign(n_hit=hits, doc_id=batch["doc_id"].astype("Int64"))[
+            ["doc_id", "n_words", "n_hit", "items", "longest_match", "longest_start"]]
 
 
 def mark_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, id_col: str = "doc_id",
@@ -123,70 +182,31 @@ def mark_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int =
     """Per document: n_words, n_hit, items (sorted), longest_match and longest_start in words.
 
     A word is hit if it lies in any occurrence of a benchmark window; an item with fewer words than a window
-    is one window. Missing texts have no words. Other columns are ignored, and repeated rows stay.
+    is one window. Missing texts have no words. Other columns are ignored, and repeated rows stay. A large
+    benchmark is searched block by block: each reads the documents again, and only its matches are stored.
     """
-    spark = docs.sparkSession
-    frame = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    context = docs.sparkSession.sparkContext
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(id_col, text_col).alias("row"),
+                       F.col(text_col).cast("binary").alias("text"))
     blocks = benchmark_blocks(benchmark, item_col, item_text_col)
-
-    def search(block, first: bool, last: bool):
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            names, texts = block.value
-            items = Words(texts, b"\1")
-            for batch in batches:
-                words = [plain_words(t) for t in batch["text"]]
-                ends = np.cumsum([len(w) + 3 for w in words])
-                for _, part in batch.assign(words=words).groupby(ends // SHARD_BYTES):
-                    yield summarise(part, names, items, first, last)
-        return run
-
-    def summarise(part: pd.DataFrame, names: list[str], items: Words, first: bool, last: bool) -> pd.DataFrame:
-        n = len(part)
-        out = pd.DataFrame({"doc_id": part["doc_id"].astype("Int64").to_numpy(), "text": None if last else part["text"].to_numpy(),
-                            "n_words": [w.count(b" ") + bool(w) for w in part["words"]]})
-        start, size, found = ([np.empty(0, np.int64)] * n, [np.empty(0, np.int64)] * n, [[] for _ in range(n)]) if first else (
-            part["start"].tolist(), part["size"].tolist(), [list(x) for x in part["items"]])
-        best = np.zeros((n, 2), np.int64) if first else part[["longest_match", "longest_start"]].to_numpy()
-        matches = find_matches(part["words"].tolist(), items, window) if names else pd.DataFrame(columns=["text"])
-        if len(matches):
-            for text, rows in matches.groupby("text"):
-                start[text] = np.append(start[text], rows["start"].to_numpy())
-                size[text] = np.append(size[text], rows["size"].to_numpy())
-                found[text] += [names[i] for i in rows["item"].unique()]
-            for text, length, place in longest(matches).itertuples():
-                if length > best[text, 0]:
-                    best[text] = length, place
-        return out.assign(start=start, size=size, items=found, longest_match=best[:, 0], longest_start=best[:, 1])
-
-    block, first = next(blocks, ([], [])), True
-    while block:
-        following = next(blocks, None)
-        sent = spark.sparkContext.broadcast(block)
-        frame = frame.mapInPandas(frugal(search(sent, first, following is None)), STATE)
-        if following:  # tasks hold one block at a time
-            frame = stored(frame, "benchmark-matches")
-            sent.destroy()
-        block, first = following, False
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            hits = []
-            for n, start, size in zip(batch["n_words"], batch["start"], batch["size"]):
-                edges = np.zeros(n + 1, np.int64)
-                np.add.at(edges, start, 1)
-                np.add.at(edges, start + size, -1)
-                hits.append(np.count_nonzero(np.cumsum(edges[:-1])))
-            yield batch.assign(n_hit=hits, doc_id=batch["doc_id"].astype("Int64"))[
-                ["doc_id", "n_words", "n_hit", "items", "longest_match", "longest_start"]]
-
-    return (frame.mapInPandas(frugal(count), "doc_id long, n_words long, n_hit long, items array<string>, longest_match long, longest_start long")
+    block, following = next(blocks, ([], [])), next(blocks, None)
+    if following is None:
+        found = search_block(rows, context.broadcast(block), window, only_hits=False)
+    else:
+        parts = []
+        for block in chain([block, following], blocks):
+            sent = context.broadcast(block)
+            parts.append(stored(search_block(rows, sent, window, only_hits=bool(parts)), "benchmark-matches"))
+            sent.destroy()  # tasks hold one block at a time
+        found = join_blocks(parts[0], reduce(DataFrame.unionByName, parts[1:]))
+    return (found.mapInPandas(frugal(count_hits), "doc_id long, n_words long, n_hit long, items array<string>, longest_match long, longest_start long")
             .withColumn("items", F.array_sort(F.array_distinct("items"))))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, share: float = 0.05, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
-    """The documents of which less than ``share`` of the words is benchmark text, with their own columns."""
-    rows = docs.withColumn("_row", F.xxhash64(id_col, text_col))
-    found = mark_benchmark_overlap(rows, benchmark, window, "_row", text_col).where(
-        (F.col("n_hit") > 0) & (F.col("n_hit") >= share * F.col("n_words"))).select(F.col("doc_id").alias("_row"))
-    return rows.join(stored(found, "contaminated-rows"), "_row", "left_anti").drop("_row")
+    """The documents of which less than ``share`` of the words is benchmark text, with all their columns."""
+    row = F.xxhash64(id_col, text_col).alias("row")
+    found = mark_benchmark_overlap(docs.select(row, F.col(text_col).alias("text")), benchmark, window, "row").where(
+        (F.col("n_hit") > 0) & (F.col("n_hit") >= share * F.col("n_words"))).select(F.col("doc_id").alias("row"))
+    return docs.select(row, F.struct("*").alias("doc")).join(stored(found, "contaminated-rows"), "row", "left_anti").select("doc.*")

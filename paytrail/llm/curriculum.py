@@ -91,12 +91,13 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats
     return placed.mapInPandas(place, "doc_id long, source string, size long, source_size long, target double, taken long, positions array<double>")
 
 
-def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents in training order, once for each reading of at least half of the document."""
-    rows = docs.withColumn("_row", F.xxhash64(id_col, text_col))
+def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+    """The documents in training order with all their columns, once for each reading of at least half of the document."""
+    row = F.xxhash64(id_col, text_col).alias("row")
+    sizes = docs.select(row, F.col(text_col).alias("text"), F.col(source_col).alias("source"))
     readings = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
-    chosen = (plan_mix(rows, id_col="_row", text_col=text_col, **options).groupBy("doc_id")
+    chosen = (plan_mix(sizes, id_col="row", **options).groupBy("doc_id")
               .agg(F.max(readings).alias("readings"), F.max("positions").alias("positions"))
-              .select(F.col("doc_id").alias("_row"), F.explode(F.slice("positions", F.lit(1), F.col("readings"))).alias("_position")))
-    return (rows.join(stored(chosen, "readings"), "_row").repartitionByRange("_position").sortWithinPartitions("_position", "_row")
-            .drop("_row", "_position"))
+              .select(F.col("doc_id").alias("row"), F.explode(F.slice("positions", F.lit(1), F.col("readings"))).alias("position")))
+    return (docs.select(row, F.struct("*").alias("doc")).join(stored(chosen, "readings"), "row")
+            .repartitionByRange("position").sortWithinPartitions("position", "row").select("doc.*"))

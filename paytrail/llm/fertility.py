@@ -163,6 +163,7 @@ def judge(docs: DataFrame, tokenizer_dir: str | None = None, tokenizer_name: str
 
 def keep_good(docs: DataFrame, tokenizer_dir: str | None = None, tokenizer_name: str = "piece_bpe_32k.model",
               text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``judge`` keeps, with their own columns."""
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns."""
     model = tokenizer_file(tokenizer_name, tokenizer_dir)
-    return docs.transform(verdict(model, F.col(text_col))).where("_quality.kept").drop("_quality")
+    rows = docs.select(F.struct("*").alias("doc"))
+    return rows.transform(verdict(model, F.col("doc").getField(text_col))).where("_quality.kept").select("doc.*")

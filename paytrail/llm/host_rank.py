@@ -36,10 +36,11 @@ def matching_rule(rules: Sequence[tuple[str, str]], host: Column, path: Column,
     return found
 
 
-def host_scores(seeds: DataFrame, links: DataFrame, damping: float = 0.85, steps: int = 20, tolerance: float = 1e-4) -> DataFrame:
+def host_scores(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """host, trust and distrust from seeds (host, trust, distrust) and links (source, target, n).
 
-    It ends after ``steps`` steps, or when no host's score changes by more than ``tolerance`` of itself.
+    Scores spread until no host's score changes by more than ``tolerance`` of itself. Each step shrinks the change by
+    ``damping``, so it always ends.
     """
     flows = links.select("source", "target", "n", F.lit("trust").alias("kind")).unionByName(
         links.select(F.col("target").alias("source"), F.col("source").alias("target"), "n", F.lit("distrust").alias("kind")))
@@ -48,11 +49,11 @@ def host_scores(seeds: DataFrame, links: DataFrame, damping: float = 0.85, steps
     start = seeds.select(F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), "host", F.col(k).alias("value")) for k in ("trust", "distrust")))).alias("s")).select("s.*").where("value > 0")
     start = stored(start.select("kind", "host", "value"), "host-seeds")
     rank = start
-    for _ in range(steps):
+    while True:
         moved = (rank.withColumnRenamed("host", "source").join(flows, ["kind", "source"])
                  .select("kind", F.col("target").alias("host"), (damping * F.col("value") * F.col("share")).alias("value")))
         new = stored(moved.unionByName(start.withColumn("value", (1 - damping) * F.col("value")))
-                     .groupBy("kind", "host").agg(F.sum("value").alias("value")), "host-ranks")
+                     .groupBy("kind", "host").agg(F.sum("value").alias("value")).where("value > 0"), "host-ranks")
         change = (new.withColumn("old", F.lit(0.0)).unionByName(rank.select("kind", "host", F.lit(0.0).alias("value"), F.col("value").alias("old")))
                   .groupBy("kind", "host").agg(F.sum("value").alias("value"), F.sum("old").alias("old"))
                   .agg(F.max(F.abs(F.col("value") - F.col("old")) / F.greatest("value", "old"))).first()[0] or 0.0)

@@ -167,10 +167,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col:
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: str = "doc_id", text_col: str = "text",
                      bucket: int = BUCKET) -> DataFrame:
-    """One row of each group of near duplicates, that with the smallest id, with its own columns."""
+    """One row of each group of near duplicates, that with the smallest id, with all its columns."""
     groups = near_groups(docs, shingle, radius, id_col, text_col, bucket)
     state = groups.groupBy("row").agg(F.max(F.col("row") == F.col("keeper")).alias("keep"), F.count("*").alias("n"))
-    dropped = stored(state.where("not keep or n > 1").select(F.col("row").alias("_row"), F.col("keep").alias("_keep")), "dropped-rows")
-    rows = docs.withColumn("_row", F.xxhash64(F.col(id_col).cast("long"), text_col))
-    repeated = rows.join(dropped.where("_keep"), "_row", "left_semi").dropDuplicates(["_row"])
-    return rows.join(dropped, "_row", "left_anti").unionByName(repeated).drop("_row")
+    dropped = stored(state.where("not keep or n > 1").select("row", "keep"), "dropped-rows")
+    rows = docs.select(F.xxhash64(F.col(id_col).cast("long"), text_col).alias("row"), F.struct("*").alias("doc"))
+    repeated = rows.join(dropped.where("keep"), "row", "left_semi").dropDuplicates(["row"])
+    return rows.join(dropped, "row", "left_anti").unionByName(repeated).select("doc.*")

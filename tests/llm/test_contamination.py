@@ -48,8 +48,22 @@ def test_empty_tables(spark, odd_docs):
     assert contamination.remove_contaminated(odd_docs, benchmark).count() == odd_docs.count()
 
 
-def test_tasks_hold_one_block_of_the_benchmark(spark, odd_docs, monkeypatch):
+def test_blocks_store_matches_but_no_texts(spark, odd_docs, monkeypatch):
     benchmark = spark.createDataFrame([(i, f"the of no {i}") for i in range(4)], "item_id long, text string")
     monkeypatch.setattr(contamination, "BENCHMARK_BYTES", 1)
+    written = []
+    monkeypatch.setattr(contamination, "stored", lambda frame, name, keep=contamination.stored: written.append(keep(frame, name)) or written[-1])
     plan = contamination.mark_benchmark_overlap(odd_docs, benchmark)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("MapInPandas") == 2  # the search in the last block, and the count of hit words
+    assert plan.count("MapInPandas") == 1  # the count of hit words; each block was searched on its own
+    assert len(written) == 4 and not any("text" in part.columns for part in written)
+    assert written[0].count() == odd_docs.count() and all(part.where("longest_match = 0").count() == 0 for part in written[1:])
+
+
+def test_repeated_rows_stay_with_several_blocks(spark, monkeypatch):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, None)], "doc_id long, text string")
+    items = [(i, " ".join(f"w{j}" for j in range(10 * i, 10 * i + 15))) for i in range(4)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    monkeypatch.setattr(contamination, "BENCHMARK_BYTES", 1)
+    got = sorted(tuple(r) for r in contamination.mark_benchmark_overlap(docs, benchmark).fillna(0, "doc_id").collect())
+    assert got == [(d, 60, 45, ["0", "1", "2", "3"], 15, 0) for d in (0, 1, 1)] + [(2, 0, 0, [], 0, 0)]

@@ -3,6 +3,7 @@ from __future__ import annotations
 import corpus_pipeline
 import pytest
 from paytrail.llm import simhash, token_store
+from pyspark.sql import functions as F
 
 
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
@@ -22,6 +23,22 @@ def test_stages_hand_documents_on(spark, request, folder):
     assert docs.columns[:3] == ["doc_id", "start", "n_tokens"]
 
 
+def test_stages_keep_columns_of_any_name(spark, sf_dir):
+    names = ["row", "doc", "_row", "_position", "position", "_quality", "keep", "readings", "n_words", "a.b"]
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").limit(300)
+    docs = docs.select("*", *(F.concat(F.lit(name), "doc_id").alias(name) for name in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = corpus_pipeline.stored(stage(spark, docs, sf_dir), "stage")
+        assert out.dtypes == docs.dtypes, name
+        assert out.count() and all(out.where(F.col(f"`{n}`") != F.concat(F.lit(n), "doc_id")).count() == 0 for n in names), name
+
+
+def test_empty_tables_give_no_tokens(spark, sf_dir, tmp_path):
+    for name in ("documents", "benchmark"):
+        spark.read.parquet(f"{sf_dir}/{name}.parquet").where("false").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_token_files_keep_the_training_order(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").limit(600)
     mixed = corpus_pipeline.stored(corpus_pipeline.mix_sources(spark, docs, sf_dir), "mixed")
