@@ -129,7 +129,7 @@ def measures(model: bytes) -> Callable[[Column], Column]:
                     rows.append((*counts, *token_measures(ids, counts[1]), script_of(text, counts[1])))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in MEASURES.split(", ")])
 
-    return F.pandas_udf(frugal(run), MEASURES, F.PandasUDFType.SCALAR_ITER)
+    return F.pandas_udf(frugal(run), MEASURES)
 
 
 def verdict(model: bytes, text: Column, bands: dict[str, tuple[float, float, float, float]] | None = None) -> Callable[[DataFrame], DataFrame]:
