@@ -10,6 +10,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,14 +37,20 @@ BATCH_BYTES = 2 << 20
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
+@lru_cache(maxsize=1)
+def loaded(tokenizer: bytes) -> Tokenizer:
+    """The tokenizer, loaded once in each worker: one that has encoded text leaves memory behind when it is dropped."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task on each core
+    return Tokenizer.from_buffer(tokenizer)
+
+
 def text_encoder(tokenizer: bytes) -> Callable[[list[bytes]], list[np.ndarray]]:
     """Encode texts word by word; plain words only need lower case and the vocabulary's letter for each byte.
 
     Special tokens count only as they are spelled. A text that has one in other letters is encoded as a whole. The
     words it knows go with the encoder when a task ends, so that a worker has their memory for other work.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task on each core
-    model = Tokenizer.from_buffer(tokenizer)
+    model = loaded(tokenizer)
     tokenize, match = model.model.tokenize, _PLAIN.fullmatch
     as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     spelled = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
