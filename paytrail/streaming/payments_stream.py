@@ -3,7 +3,7 @@
 Reports arrive in any order, some years late, and a record may be corrected by a later report. The
 current version of a record is the one with the latest ``published_at``, then the greatest amount.
 
-Each micro-batch is merged with the current table by one grouped maximum. The table is split into parts
+Each micro-batch is merged with the current table by one grouped maximum, after the only shuffle. The table is split into parts
 by a hash of the record id, and only the parts that a batch touches are written anew, in a folder named
 for the batch. The batch also logs its changes: +1 for a new current version and -1 for the version it
 replaces, so totals over the log take back what a replaced version had added.
@@ -32,6 +32,8 @@ CHANGE_SCHEMA = ", ".join(f"`{c}` {TYPES[c]}" for c in [KEY, *VERSION]) + ", `ch
 
 #: Parts of the current table; a location keeps the number it started with.
 PARTS = 64
+#: Pieces of a part that different tasks may merge and write.
+SLICES = 16
 #: Replaced parts stay readable for so many batches.
 KEPT_BATCHES = 10
 #: Input of one micro-batch, so that a long backlog is taken in steps.
@@ -73,12 +75,17 @@ def read_parts(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def merge_versions(reports: DataFrame, current: DataFrame) -> DataFrame:
-    """One row per record of either side: its current version, the version this replaces, and whether it is new."""
+    """One row per record of either side: its current version, the version this replaces, whether it is new, and its part.
+
+    Rows are shuffled by part, so that the result can be written by part as it is.
+    """
     rows = reports.select(KEY, F.struct(*VERSION).alias("version"), F.lit(None).cast(VERSION_TYPE).alias("old")).union(
         current.select(KEY, "version", F.col("version").alias("old")))
-    best = rows.groupBy(KEY).agg(F.max("version").alias("version"), F.max("old").alias("old"))
+    piece = F.pmod(F.xxhash64(F.lit(SLICES), KEY), F.lit(SLICES))
+    placed = rows.select("*", part_of_key().alias("part"), piece.alias("slice")).repartition("part", "slice")
+    best = placed.groupBy("part", "slice", KEY).agg(F.max("version").alias("version"), F.max("old").alias("old"))
     return best.select(KEY, "version", F.when(~F.col("version").eqNullSafe(F.col("old")), F.col("old")).alias("replaced"),
-                       F.col("old").isNull().alias("is_new"))
+                       F.col("old").isNull().alias("is_new"), "part")
 
 
 def changes_of(merged: DataFrame) -> DataFrame:
@@ -101,7 +108,7 @@ def start_change_log(spark: SparkSession, source: str, location: str, max_files_
         touched = [r.part for r in batch.select(part_of_key().alias("part")).distinct().collect()]  # at most PARTS
         merged = merge_versions(batch, read_parts(session, [known[p] for p in touched if p in known]))
         folder = f"{location}/current/batch_id={batch_id}"
-        if write_once(merged.withColumn("part", part_of_key()).hint("rebalance", "part"), folder, ["part"]):
+        if write_once(merged, folder, ["part"]):
             made.add(batch_id)
         write_once(changes_of(read_parts(session, [folder])), f"{location}/changes/batch_id={batch_id}")
         oldest = batch_id - KEPT_BATCHES

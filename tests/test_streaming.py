@@ -74,6 +74,13 @@ def test_a_correction_takes_back_the_old_version(spark):
     assert rows_of(changes.collect()) == rows_of([(2, 20.0, -1), (2, 7.0, 1)])
 
 
+def test_versions_are_shuffled_once_by_part(spark):
+    """The merge leaves rows where their part is written, so payments cross the network a single time."""
+    plan = ps.merge_versions(spark.range(1000).selectExpr("id record_id", *[f"cast(null as {ps.TYPES[c]}) {c}" for c in ps.VERSION]), ps.read_parts(spark, []))
+    steps = plan._jdf.queryExecution().executedPlan().toString()
+    assert "part" in plan.columns and steps.count("Exchange") == steps.count("Exchange hashpartitioning(part") == 1
+
+
 def test_stream_jobs_match_sql_on_odd_rows(spark):
     """Repeated rows and keys, nulls and corrections in the odd tables, streamed in one pass."""
     odd = os.path.join(data_root(), "odd")
