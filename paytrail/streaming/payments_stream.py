@@ -105,7 +105,7 @@ def start_change_log(spark: SparkSession, source: str, location: str, max_files_
         session = batch.sparkSession
         folders = part_folders(session, location)
         known = newest(folders, before=batch_id)
-        touched = [r.part for r in batch.select(part_of_key().alias("part")).distinct().collect()]  # at most PARTS
+        touched = [r.part for r in batch.select(part_of_key().alias("part")).distinct().collect()] if known else []  # at most PARTS
         merged = merge_versions(batch, read_parts(session, [known[p] for p in touched if p in known]))
         folder = f"{location}/current/batch_id={batch_id}"
         if write_once(merged, folder, ["part"]):
