@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from paytrail.operators.clean import ingested_payments
 from paytrail.operators.metrics import printed_metrics
 from paytrail.plans import exposure, intake, trials
+from paytrail.sources.tables import load_payments
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -52,3 +54,11 @@ def test_later_payments_leave_earlier_years_alone(spark, sf_dir, tmp_path):
 def test_printed_metrics(spark, counts, expected):
     row = spark.createDataFrame([(sum(counts), *counts)], "n_rows long, tp long, fn long, fp long, tn long").select(*printed_metrics()).first()
     assert tuple(row) == expected
+
+
+def test_payments_are_sorted_after_the_shuffle_by_record(spark, sf_dir):
+    """Sorting before it would hold a whole input split in memory."""
+    for frame in (ingested_payments(load_payments(spark, sf_dir)),):
+        steps = frame._jdf.queryExecution().executedPlan().toString()
+        assert steps.count("Exchange hashpartitioning(record_id") == 1
+        assert "Sort" not in steps[steps.index("Exchange hashpartitioning(record_id"):].split("BroadcastExchange")[0]
