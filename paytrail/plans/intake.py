@@ -67,9 +67,10 @@ def payment_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = read_table(spark, data_dir, "payments")
     # the hash skips missing values, so their places are hashed as well
     version = F.xxhash64(*payments.columns, *[F.col(c).isNull() for c in payments.columns])
-    yearly = payments.groupBy("record_id", utc_year("published_at").alias("since")).agg(
-        F.max(F.struct("published_at", AMOUNT, F.year(parse_mdy_date("date")).alias("program_year"))).alias("latest"),
-        (F.min(version) != F.max(version)).alias("differs"))
+    reports = payments.select("record_id", "published_at", AMOUNT, F.year(parse_mdy_date("date")).alias("program_year"), version.alias("version"))
+    # one shuffle by record serves the yearly versions and their order, and no task sorts a whole input split
+    yearly = reports.repartition("record_id").groupBy("record_id", utc_year("published_at").alias("since")).agg(
+        F.max(F.struct("published_at", AMOUNT, "program_year")).alias("latest"), (F.min("version") != F.max("version")).alias("differs"))
     # a version stands until the next year in which its record was published again
     record = Window.partitionBy("record_id").orderBy("since")
     standing = yearly.select("since", F.lead("since").over(record).alias("until"), "latest.program_year", f"latest.{AMOUNT}",

@@ -58,7 +58,7 @@ def test_printed_metrics(spark, counts, expected):
 
 def test_payments_are_sorted_after_the_shuffle_by_record(spark, sf_dir):
     """Sorting before it would hold a whole input split in memory."""
-    for frame in (ingested_payments(load_payments(spark, sf_dir)),):
+    for frame in (ingested_payments(load_payments(spark, sf_dir)), intake.payment_restatements(spark, sf_dir)):
         steps = frame._jdf.queryExecution().executedPlan().toString()
         assert steps.count("Exchange hashpartitioning(record_id") == 1
         assert "Sort" not in steps[steps.index("Exchange hashpartitioning(record_id"):].split("BroadcastExchange")[0]
