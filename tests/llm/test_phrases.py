@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paytrail.llm import phrases
 
@@ -83,3 +86,17 @@ def test_long_text_and_no_text(spark):
     docs = spark.createDataFrame([(1, long, "en")], "doc_id long, text string, lang string")
     assert sorted(tuple(r) for r in phrases.collocations(docs).collect()) == plain_collocations([("en", long)])
     assert phrases.collocations(docs.where("false")).count() == 0
+
+
+def test_filter_of_many_fingerprints_takes_little_memory(spark):
+    many = 400_000
+    frequent = spark.range(many).select(F.xxhash64("id").alias("fingerprint"))
+    tracemalloc.start()
+    try:
+        known = phrases.frequent_filter(frequent)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    prints = np.array([r.fingerprint for r in frequent.limit(1000).collect()])
+    assert phrases.passes(known, prints).all() and np.count_nonzero(known) > many / 2
+    assert peak < 3 * known.nbytes
