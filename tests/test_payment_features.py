@@ -1,8 +1,12 @@
 """Per-physician payment features against their SQL statements, on the test tables and the odd copy."""
 
+import re
+
 import pytest
 
+from paytrail.operators.rollup import physician_rollup
 from paytrail.plans import payment_features as pf
+from paytrail.sources.tables import load_physicians
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -34,3 +38,17 @@ def test_matches_sql(spark, sf_dir, duck, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     assert_same_rows(job(spark, odd_dir), duck_odd, sql)
+
+
+def test_rollup_code_is_small_enough_to_compile(spark, sf_dir, capsys):
+    """The JVM only interprets generated methods of over 8,000 bytes, which doubles the time of the roll-up."""
+    physicians, payments = load_physicians(spark, sf_dir), pf.cleaned_payments(spark, sf_dir)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        capsys.readouterr()
+        physician_rollup(payments, label=True, leak_safe=True, physicians=physicians).explain(mode="codegen")
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sizes and max(sizes) < 8000
